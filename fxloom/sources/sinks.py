@@ -72,9 +72,15 @@ class VersionedTable:
         current = self.current_path()
         return None if current is None else self.spark.read.parquet(current)
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, df: DataFrame, partition_by: Sequence[str] = (), version: int | None = None) -> DataFrame:
+        """Store ``df`` as the next version, or as ``version`` when given. A given
+        version that is already complete is not written again (an idempotent replay,
+        such as a streaming batch re-run after a restart)."""
         versions = self._versions()
-        nxt = f"{self.path}/v{(versions[-1] + 1) if versions else 1}"
+        if version is not None and version in versions:
+            return self.spark.read.parquet(f"{self.path}/v{version}")
+        number = version if version is not None else ((versions[-1] + 1) if versions else 1)
+        nxt = f"{self.path}/v{number}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
