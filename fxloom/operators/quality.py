@@ -40,18 +40,21 @@ def repeated_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per column: ``(column_name, null_rows)``, 0 included. NaN is not NULL."""
+    """One row per column: ``(column_name, null_rows)``, 0 included. NaN is not NULL.
+
+    Each row is unpivoted to ``(column_name, is_null)`` pairs and counted per
+    column; the partial aggregate leaves one row per column and partition, so
+    the shuffle is tiny however many rows the table has. (A single aggregate with
+    one counter per column is equivalent but compiles far more slowly for wide
+    tables.)
+    """
     cols = list(columns) if columns is not None else df.columns
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("null_rows"))
-                    for c in cols
-                ]
-            )
-        )
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("is_null")) for c in cols])
+    counts = df.select(F.inline(pairs)).groupBy("column_name").agg(F.count_if("is_null").alias("n"))
+    # Every column gets a row, also when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("null_rows")
     )
 
 

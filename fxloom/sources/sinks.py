@@ -28,7 +28,8 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> Dat
     """
     keys = list(key)
     kept = target.join(delta.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(delta, allowMissingColumns=True)
+    columns = target.columns + [c for c in delta.columns if c not in target.columns]
+    return kept.unionByName(delta, allowMissingColumns=True).select(*columns)
 
 
 def _complete_versions(spark: SparkSession, path: str) -> list[int]:
