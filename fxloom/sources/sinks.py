@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -23,13 +24,26 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 def merge_by_key(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace target rows whose key is in ``delta``, insert new keys, keep the rest.
 
-    Columns new in ``delta`` are added to the target, older rows getting NULL;
-    columns only in the target are NULL on the new rows.
+    The target is a keyed table (one row per key). Columns new in ``delta`` are
+    added to the target, older rows getting NULL; columns only in the target are
+    NULL on the new rows. One full outer join on the key, so ``delta`` is computed
+    once; a small side is broadcast by adaptive execution.
     """
     keys = list(key)
-    kept = target.join(delta.select(*keys).distinct(), keys, "left_anti")
-    columns = target.columns + [c for c in delta.columns if c not in target.columns]
-    return kept.unionByName(delta, allowMissingColumns=True).select(*columns)
+    marked = delta.withColumn("_from_delta", F.lit(True))
+    joined = target.alias("t").join(marked.alias("d"), keys, "full_outer")
+    from_delta = F.col("d._from_delta").isNotNull()
+    columns = []
+    for c in target.columns + [c for c in delta.columns if c not in target.columns]:
+        if c in keys:
+            columns.append(F.col(c))
+        elif c in target.columns and c in delta.columns:
+            columns.append(F.when(from_delta, F.col(f"d.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+        elif c in delta.columns:
+            columns.append(F.col(f"d.{c}").alias(c))
+        else:
+            columns.append(F.when(~from_delta, F.col(f"t.{c}")).alias(c))
+    return joined.select(*columns)
 
 
 def _complete_versions(spark: SparkSession, path: str) -> list[int]:
