@@ -51,8 +51,11 @@ class PassResult:
 
 
 def _write_by_date(df: DataFrame, path: str, fmt: str) -> None:
+    # Cluster each date's rows into one task: one file per date folder instead of
+    # one per task and date.
     (
-        df.write.mode("overwrite")
+        df.repartition("date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .format(fmt)
