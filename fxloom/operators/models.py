@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.functions.scalar import (
@@ -54,6 +54,26 @@ def weekly_rollup(series: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFra
     )
 
 
+def weekly_last_value(series: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
+    """Every row with its week's closing value (``last_weekly_value``) and ``first_week_day``.
+
+    The window form of the closing value: the rate of the week's latest row
+    (ties: greatest id, a NULL id lowest), NULL when that rate is NULL. The
+    aggregate models use ``max_by`` instead, which needs no per-week sort.
+    """
+    week = week_start("date_val")
+    frame = (
+        Window.partitionBy(*keys, week)
+        .orderBy(F.col("date_val").asc_nulls_first(), F.col("id").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return series.select(
+        "*",
+        week.alias("first_week_day"),
+        F.last("rate", ignorenulls=False).over(frame).alias("last_weekly_value"),
+    )
+
+
 def _side_stats(is_side: Column, prefix: str) -> list[Column]:
     rate = F.when(is_side, F.col("rate"))
     return [

@@ -52,6 +52,17 @@ def daily_change_all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.daily_change(rates.wide_to_long(_rates(spark, tables_dir)), keys=("pair",), on_zero="null")
 
 
+def weekly_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """USD/MXN rows with their week's closing value (window form)."""
+    series = rates.pair_series(_rates(spark, tables_dir), REPORT_PAIR)
+    return models.weekly_last_value(series, keys=())
+
+
+def long_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long form pivoted back to one row per date (169 rate columns)."""
+    return rates.long_to_wide(rates.wide_to_long(_rates(spark, tables_dir)))
+
+
 def weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair and Monday week: closing, highest, average rate and latest update."""
     return models.weekly_rollup(rates.wide_to_long(_rates(spark, tables_dir)), keys=("pair",))

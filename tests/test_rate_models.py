@@ -24,6 +24,7 @@ ORACLE_JOBS = [
     "check_not_null",
     "check_freshness",
     "data_tests",
+    "weekly_last_value",
 ]
 
 
