@@ -84,9 +84,9 @@ def plan_work_items(pending: DataFrame, ledger: DataFrame, process_name: str | N
         "request_id", *_KEEP, "pos",
         F.col("requested_date").alias("date"),
         default_status(F.col("l_status")).alias("initial_status"),
-        F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col("l_rows"), F.lit(1)).cast("int"))).alias("_copy"),
-    ).drop("_copy")
-    items = matched.unionByName(invalid)
+        F.coalesce(F.col("l_rows"), F.lit(1)).alias("_copies"),
+    )
+    items = expand_copies(matched, "_copies", ["request_id", "pos", "date", "initial_status"]).unionByName(invalid)
     initial = F.col("initial_status")
     action = (
         F.when(initial == COMPLETED, F.lit(SKIP))
@@ -96,6 +96,24 @@ def plan_work_items(pending: DataFrame, ledger: DataFrame, process_name: str | N
     return items.withColumn("action", action)
 
 
+# Largest number of copies one task expands from a single row.
+COPIES_PER_CHUNK = 10_000
+
+
+def expand_copies(df: DataFrame, count_col: str, spread_by: list[str], chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Repeat each row ``count_col`` times, without materializing a huge array or
+    leaving a hot row's whole expansion to one task.
+
+    Counts are cut into chunks of at most ``chunk`` copies; the chunk rows (a
+    small number) are hash-spread over the tasks, and only then expanded.
+    """
+    n = F.col(count_col).cast("long")
+    chunked = df.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))).alias("_chunk"))
+    spread = chunked.repartition(*spread_by, "_chunk")
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
+    return spread.select("*", F.explode(F.array_repeat(F.lit(0), size)).alias("_copy")).drop(count_col, "_chunk", "_copy")
+
+
 def dates_to_fetch(items: DataFrame) -> DataFrame:
     """Distinct dates the pass must fetch (each fetched once, whatever asks for it)."""
     return items.where((F.col("action") == FETCH) & F.col("date").isNotNull()).select("date").distinct()
@@ -425,7 +443,8 @@ def ledger_after_script(
             "ts_completed"
         ),
     )
-    known = ledger.select(F.col("process_name").alias("_p"), F.col("extract_date").alias("_d"))
+    # Distinct keys (combined map-side), so a hot (process, date) is one row here.
+    known = ledger.select(F.col("process_name").alias("_p"), F.col("extract_date").alias("_d")).distinct()
     new = fetched.join(known, (fetched["process_name"] == known["_p"]) & (fetched["date"] == known["_d"]), "left_anti")
     inserts = new.select(
         F.col("_owner.request_id").alias("request_id"),

@@ -22,7 +22,7 @@ from fxloom.functions.scalar import (
     week_label,
     week_start,
 )
-from fxloom.schemas import REPORT_COLUMNS, WEEKLY_COLUMNS, WEEKLY_MEASURES
+from fxloom.schemas import REPORT_COLUMNS, WEEKLY_MEASURES
 
 
 def exact_avg(c: Column | str) -> Column:
@@ -194,11 +194,3 @@ def daily_change(
         round_values(percent_change(F.col("prev_rate"), cur["rate"], on_zero)).alias("prc_change"),
     )
 
-
-__all__ = [
-    "WEEKLY_COLUMNS",
-    "daily_change",
-    "weekly_comparison",
-    "weekly_report",
-    "weekly_rollup",
-]

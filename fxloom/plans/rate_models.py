@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.operators import models, quality, rates
-from fxloom.schemas import DEFAULT_RUN_TS, PAIRS, RATES, REPORT_PAIR
+from fxloom.schemas import DEFAULT_RUN_TS, RATES, REPORT_PAIR
 from fxloom.session import new_work_dir
 from fxloom.sources.sinks import materialize_table, materialize_view
 from fxloom.sources.tables import read_table
@@ -128,5 +128,3 @@ def data_tests(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_
         quality.column_tests(comparison, "weekly_comparison", ["week_comparison_text"])
     )
 
-
-__all__ = ["PAIRS"]

@@ -163,3 +163,23 @@ def test_classification_needs_a_json_boolean_true(spark):
     assert got[D4] == ("Failed", None)
     assert got[date(2025, 7, 5)][0] == "Failed"
     assert got[date(2025, 7, 6)][0] == "Failed"
+
+
+def test_expand_copies_is_exact_across_chunks(spark):
+    df = spark.createDataFrame([(k, n) for k, n in enumerate([1, 2, 3, 4, 7, 10])], "k int, n long")
+    out = ex.expand_copies(df, "n", ["k"], chunk=3)
+    got = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+    assert got == {0: 1, 1: 2, 2: 3, 3: 4, 4: 7, 5: 10}
+    assert out.columns == ["k"]
+
+
+def test_live_fetch_runs_on_executors_and_keeps_failures(spark):
+    # A made-up stand-in for the rate service: odd days answer, even days raise.
+    def fetcher(day):
+        if int(day[-2:]) % 2 == 0:
+            raise RuntimeError("service unavailable")
+        return 200, '{"success": true, "date": "%s"}' % day
+
+    dates = spark.createDataFrame([(date(2025, 7, d),) for d in range(1, 7)], "date date")
+    got = {r.date.day: (r.http_status, r.body is not None) for r in ex.live_answers(dates, fetcher, 3).collect()}
+    assert got == {1: (200, True), 2: (None, False), 3: (200, True), 4: (None, False), 5: (200, True), 6: (None, False)}
