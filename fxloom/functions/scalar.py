@@ -6,6 +6,8 @@ code generation; none runs Python per row.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,6 +92,15 @@ def strict_date(text: ColumnOrName) -> Column:
     return F.when(t.rlike(_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def ntz(value: datetime) -> Column:
+    """A zone-less timestamp literal with exactly this wall clock.
+
+    Built from text, so it does not pass through the Python process's or the
+    session's time zone (a plain ``lit(datetime)`` is a zoned timestamp).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def instant_to_utc_ntz(ts: ColumnOrName) -> Column:
     """A zoned instant (such as a file time) as its UTC wall clock, without zone.
 

@@ -32,6 +32,7 @@ from fxloom.functions.scalar import (
     default_status,
     error_name,
     json_success,
+    ntz,
     payload_name,
 )
 from fxloom.operators.requests import request_items_source
@@ -42,7 +43,7 @@ _KEEP = ("process_name", "ts_requested")
 
 
 def _ts(value: datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def _ledger_of(ledger: DataFrame, process_name: str | None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.functions.scalar import (
+    ntz,
     percent_change,
     percent_diff,
     round_values,
@@ -151,7 +152,7 @@ def weekly_comparison(
         *measures,
         slope_label(F.col("prev_last") - F.col("curr_last")).alias("slope"),
         "last_updated_run",
-        F.lit(run_ts).cast("timestamp_ntz").alias("run_timestamp"),
+        ntz(run_ts).alias("run_timestamp"),
     )
     if order:
         out = out.orderBy(*keys, "prev_first_week_day")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fxloom.functions.scalar import ntz
+
 
 def _as_text(df: DataFrame, c: str):
     dtype = df.schema[c].dataType
@@ -72,7 +74,7 @@ def freshness(
     beyond it or when there is no value. ``age_seconds`` is truncated to whole seconds.
     """
     graded = df.agg(F.max(ts_column).alias("latest")).withColumn(
-        "as_of", F.lit(as_of).cast("timestamp_ntz")
+        "as_of", ntz(as_of)
     )
     # Both sides are zone-less, so the difference does not depend on the session zone.
     age_micros = F.expr("timestampdiff(MICROSECOND, latest, as_of)")
