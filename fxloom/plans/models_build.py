@@ -3,7 +3,7 @@
 staging (view) -> daily change (view) -> weekly comparison (stored table)
 -> weekly report (view). A model whose build fails stops its downstream models,
 which are reported as skipped; independent models still build. Later builds
-refresh the stored weekly table incrementally (original rules) and merge it by
+refresh the stored weekly table from changed rows only and merge it by
 ``curr_first_week_day``.
 """
 
@@ -55,7 +55,7 @@ def build_models(
         if stored is None:
             built = models.weekly_comparison(series, run_ts, keys=(), on_zero="error")
         else:
-            built = incremental.refresh_original(series, stored, run_ts, keys=(), on_zero="error")
+            built = incremental.refresh_changed_rows_only(series, stored, run_ts, keys=(), on_zero="error")
         return weekly_store.write(built).orderBy("prev_first_week_day")
 
     def report():

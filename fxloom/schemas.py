@@ -25,7 +25,7 @@ ZWL
 # Rate column names of the wide table: 'usd' followed by the lower-case code.
 PAIRS: list[str] = ["usd" + code.lower() for code in CURRENCY_CODES]
 
-# The pair the original reports analyse.
+# The pair of the single-series reports.
 REPORT_PAIR = "usdmxn"
 
 # The extraction process whose requests the daily workflow serves.

@@ -1,4 +1,5 @@
-"""Incremental weekly refresh: the original frozen-week behaviour and the repaired law."""
+"""Incremental weekly refresh: the frozen weeks of changed-rows-only refreshes, and the
+law that changed-weeks refreshes equal a full build."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -38,9 +39,9 @@ GOLDEN = _rows(
 
 
 @pytest.mark.parametrize("repaired, expected", [(False, (18.0, 18.0, 18.0)), (True, (16.0, 20.0, 18.0))])
-def test_week_freezes_only_under_the_original_rule(spark, repaired, expected):
+def test_week_freezes_only_under_the_changed_rows_only_rule(spark, repaired, expected):
     stored = models.weekly_comparison(_upto(spark, GOLDEN, date(2025, 7, 7)), RUN, keys=(), on_zero="error")
-    refresh = incremental.refresh_repaired if repaired else incremental.refresh_original
+    refresh = incremental.refresh_changed_weeks if repaired else incremental.refresh_changed_rows_only
     for last in (date(2025, 7, 9), date(2025, 7, 14)):
         stored = spark.createDataFrame(stored.collect(), stored.schema)
         stored = refresh(_upto(spark, GOLDEN, last), stored, RUN, keys=(), on_zero="error")
@@ -67,7 +68,7 @@ def _random_history(seed, days=120):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_repaired_refresh_over_any_split_equals_a_full_build(spark, seed):
+def test_changed_weeks_refresh_over_any_split_equals_a_full_build(spark, seed):
     rows = _random_history(seed)
     rng = random.Random(seed * 7)
     stamps = sorted({r[3] for r in rows})
@@ -78,7 +79,7 @@ def test_repaired_refresh_over_any_split_equals_a_full_build(spark, seed):
         if stored is None:
             stored = models.weekly_comparison(visible, RUN, keys=(), on_zero="null")
         else:
-            stored = incremental.refresh_repaired(visible, stored, RUN, keys=(), on_zero="null")
+            stored = incremental.refresh_changed_weeks(visible, stored, RUN, keys=(), on_zero="null")
         stored = spark.createDataFrame(stored.collect(), stored.schema)
     full = models.weekly_comparison(spark.createDataFrame(rows, SERIES), RUN, keys=(), on_zero="null")
     cols = [c for c in WEEKLY_COLUMNS if c != "run_timestamp"]
