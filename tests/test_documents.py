@@ -113,3 +113,42 @@ def test_stream_ingests_each_path_once(spark, tmp_path):
     got = {r.filename: r.text for r in ingest_documents(spark, root, sink, checkpoint, archive).collect()}
     assert got == {"usd-history/2026-01-01.json": _doc(1.0), "usd-history/2026-01-03.json": _doc(4.0)}
     assert ingest_documents(spark, root, sink, checkpoint, archive).count() == 2
+
+
+def test_later_landing_replaces_a_dates_payload(spark, tmp_path):
+    from datetime import date
+
+    from fxloom.plans.extraction import _write_by_date, read_payloads
+
+    path = str(tmp_path / "payloads")
+    first = spark.createDataFrame([(date(2026, 1, 1), _doc(1.0)), (date(2026, 1, 2), _doc(2.0))], "date date, payload string")
+    _write_by_date(first, path, "text")
+    second = spark.createDataFrame([(date(2026, 1, 2), _doc(3.0))], "date date, payload string")
+    _write_by_date(second, path, "text")
+    got = {str(r.date): (r.payload_name, r.payload) for r in read_payloads(spark, path).collect()}
+    assert got == {"2026-01-01": ("2026-01-01.json", _doc(1.0)), "2026-01-02": ("2026-01-02.json", _doc(3.0))}
+
+
+def test_upsert_days_replaces_only_days_with_newer_documents(spark):
+    from datetime import date
+
+    from fxloom.plans.history import upsert_days
+    from fxloom.schemas import PAIRS, RATES
+
+    def wide(i, d, mxn, ts):
+        return (i, d, *[mxn if p == "usdmxn" else 1.0 for p in PAIRS], ts)
+
+    rates_df = spark.createDataFrame(
+        [wide(1, date(2026, 1, 1), 10.0, datetime(2026, 1, 2, 6)), wide(2, date(2026, 1, 2), 20.0, datetime(2026, 1, 3, 6))],
+        RATES,
+    )
+    long_new = spark.createDataFrame(
+        [
+            ("usdmxn", date(2026, 1, 1), 11.0, datetime(2026, 1, 5)),   # newer: replaces the day
+            ("usdmxn", date(2026, 1, 2), 21.0, datetime(2026, 1, 2)),   # older: ignored
+            ("usdmxn", date(2026, 1, 3), 30.0, datetime(2026, 1, 4)),   # a new day
+        ],
+        "pair string, date_val date, rate double, updated_at timestamp_ntz",
+    )
+    got = {str(r.date_val): (r.id, r.usdmxn, r.usdeur) for r in upsert_days(rates_df, long_new).collect()}
+    assert got == {"2026-01-01": (1, 11.0, None), "2026-01-02": (2, 20.0, 1.0), "2026-01-03": (20260103, 30.0, None)}

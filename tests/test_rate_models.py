@@ -165,3 +165,33 @@ def test_long_to_wide_restores_non_null_rates(spark, small_dir):
     a = rates.wide_to_long(back.withColumn("id", F.lit(None).cast("long"))).where(F.col("rate").isNotNull())
     assert a.select("date_val", "pair", "rate").exceptAll(long.select("date_val", "pair", "rate")).count() == 0
     assert long.select("date_val", "pair", "rate").exceptAll(a.select("date_val", "pair", "rate")).count() == 0
+
+
+def test_model_build_skips_models_downstream_of_a_failure(spark, tmp_path):
+    from fxloom.plans.models_build import build_models
+    from fxloom.sources.sinks import VersionedTable
+
+    rows = [(1, date(2025, 7, 7), 0.0, None), (2, date(2025, 7, 14), 1.0, None)]  # zero previous rate
+    store = VersionedTable(spark, str(tmp_path / "weekly"))
+    result = build_models(spark, _wide(spark, rows), store, datetime(2025, 9, 1))
+    assert result.status == {
+        "stage_rates": "built",
+        "daily_change": "built",
+        "weekly_comparison": "failed",
+        "weekly_report": "skipped",
+    }
+    assert not store.exists()
+
+
+def test_second_model_build_refreshes_the_stored_weekly_table(spark, tmp_path):
+    from fxloom.plans.models_build import build_models
+    from fxloom.sources.sinks import VersionedTable
+
+    store = VersionedTable(spark, str(tmp_path / "weekly"))
+    golden = _golden(spark)
+    first = build_models(spark, golden.where("date_val <= '2025-07-14'"), store, datetime(2025, 9, 1))
+    assert first.status["weekly_report"] == "built"
+    second = build_models(spark, golden, store, datetime(2025, 9, 2))
+    assert second.status["weekly_report"] == "built"
+    weeks = {r.curr_first_week_day for r in store.read().collect()}
+    assert date(2025, 8, 4) in weeks and date(2025, 7, 14) in weeks
