@@ -5,13 +5,15 @@ that differ in at most 15 values must have a chunk with at most one difference,
 8 chunks with two or more each would make 16. So each chunk is indexed four times, leaving
 out one value each time, and every pair within that distance meets under some key. At a set
 similarity of 0.75, signatures differ in 8 values on average; a pair of that similarity is
-missed with a probability of about 2 in 100,000, a closer pair less often.
+missed with a probability of about 2 in 100,000, a closer pair less often. A document with more
+than 20 values that no other has is farther than that from all, and needs no comparison.
 
 Groups of copies stay linear. Documents with the same shingles form one class. In each
 bucket, classes are first compared with one central member only. Pairs that remain between
-unconnected classes are compared if their sizes still allow the similarity: a shingle found
-in no other candidate can't lie in an intersection, which rules out nearly all of them.
-Every link is confirmed on the full shingle sets.
+unconnected classes are compared if their parity sketches allow the similarity. A sketch flips
+one of 1,024 bits for each shingle, so two sketches never differ in more bits than the sets
+differ in shingles: the test drops no true link. It is sharp for sets of up to about a thousand
+shingles. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,8 +31,12 @@ from fxloom.llm.text import mix, random_numbers, row_steps, shingle_sets, words_
 
 VALUES, CHUNK = 32, 4
 _FLIP, _FACTOR = random_numbers(VALUES, 11), random_numbers(VALUES, 12) | np.uint64(1)
-#: Shingles gathered in one group when counting those that only one class has.
-GROUP_SHINGLES = 2_000_000
+#: Signatures of a similarity of 0.75 differ in more values than this about once in a million pairs.
+FARTHEST = 20
+#: 64-bit words of a parity sketch, each in a column of its own. The JVM leaves the comparison of
+#: much longer ones uncompiled, which costs more than their sharper test saves.
+SKETCH = 16
+PARITIES = [f"parity_{i}" for i in range(SKETCH)]
 
 
 def _signatures(k: int):
@@ -61,69 +67,15 @@ def _sets(k: int):
             for a, b in row_steps(batch.column(1)):
                 h, first = shingle_sets(words_of(batch.column(1).slice(a, b - a), lower=True), k)
                 sets = pa.Array.from_buffers(pa.large_binary(), b - a, [None, pa.py_buffer(first * 8), pa.py_buffer(h)])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), sets.cast(pa.binary())], ["class", "shingles"])
+                row = np.repeat(np.arange(b - a), np.diff(first))
+                flips = np.bincount(row * 64 * SKETCH + (h % np.uint64(64 * SKETCH)).astype(np.int64), minlength=(b - a) * 64 * SKETCH)
+                sketch = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+                sketch = np.ascontiguousarray(sketch.reshape(-1, SKETCH).T)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), sets.cast(pa.binary()), pa.array(np.diff(first)), *map(pa.array, sketch)], ["class", "shingles", "n", *PARITIES])
 
     return run
 
 
-def _spread_shingles(groups: int):
-    """Deal shingles to ``groups`` by hash, packed; one that several classes here share goes once, without owner."""
-
-    def pack(owners: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        h = np.concatenate(sets)
-        owner = np.repeat(np.arange(1, len(sets) + 1, dtype=np.uint32), [len(s) for s in sets])
-        order = np.argsort(h)
-        h, owner = h[order], owner[order]
-        new = np.ones(len(h) + 1, bool)
-        new[1:-1] = h[1:] != h[:-1]
-        alone = new[:-1] & new[1:]
-        owner = np.where(alone, owner, 0)[new[:-1]]
-        h = h[new[:-1]]
-        group = (h % np.uint64(groups)).astype(np.int32)
-        order = np.lexsort((owner, group))
-        h, owner, group = (h[order] >> np.uint64(32)).astype(np.uint32), owner[order].astype(np.uint32), group[order]
-        at = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-        rows = list(zip(at.tolist(), [*at[1:].tolist(), len(h)]))
-        ids = np.array([0, *owners], np.int64)
-        parts = [np.unique(owner[a:b], return_inverse=True) for a, b in rows]
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(group[at]),
-                pa.array([h[a:b].tobytes() for a, b in rows], pa.binary()),
-                pa.array([i.astype(np.uint32).tobytes() for _, i in parts], pa.binary()),
-                pa.array([np.where(o > 0, ids[o], np.iinfo(np.int64).min).tobytes() for o, _ in parts], pa.binary()),
-            ],
-            ["part", "hashes", "places", "owners"],
-        )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, sets, held = [], [], 0
-        for batch in batches:
-            for owner, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
-                owners.append(owner)
-                sets.append(np.frombuffer(shingles.as_buffer(), np.uint64).copy())
-                held += len(sets[-1])
-                if held >= GROUP_SHINGLES // 2:
-                    yield pack(owners, sets)
-                    owners, sets, held = [], [], 0
-        if held:
-            yield pack(owners, sets)
-
-    return run
-
-
-def _count_alone(table: pa.Table) -> pa.Table:
-    """Per class, its shingles in this group that no other class has."""
-    hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["hashes"]])
-    owners = np.concatenate([np.frombuffer(o.as_buffer(), np.int64)[np.frombuffer(p.as_buffer(), np.uint32)] for o, p in zip(table["owners"], table["places"])])
-    order = np.argsort(hashes)
-    hashes, owners = hashes[order], owners[order]
-    new = np.ones(len(hashes) + 1, bool)
-    new[1:-1] = hashes[1:] != hashes[:-1]
-    ids, n = np.unique(owners[new[:-1] & new[1:] & (owners != np.iinfo(np.int64).min)], return_counts=True)
-    return pa.table({"class": ids, "alone": n.astype(np.int64)})
-
-
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,28 +121,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     shared_keys = keyed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("key")
     buckets = stored(keyed.join(shared_keys, "key"), "near-buckets")
+    alone = (
+        all_docs.withColumnRenamed("doc_id", "class").join(buckets.select("class").distinct(), "class", "left_semi")
+        .select("class", F.posexplode("signature").alias("place", "value"))
+        .groupBy("place", "value").agg(F.min("class").alias("class"), F.count("*").alias("n")).where("n = 1")
+        .groupBy("class").count().where(F.col("count") > FARTHEST)
+    )
+    buckets = stored(buckets.join(alone, "class", "left_anti"), "near-buckets")
     candidates = buckets.select("class").distinct()
     sets = stored(
-        texts.withColumnRenamed("doc_id", "class").join(candidates, "class", "left_semi").select("class", "text").mapInArrow(_sets(words), "class long, shingles binary"),
+        texts.withColumnRenamed("doc_id", "class").join(candidates, "class", "left_semi").select("class", "text")
+        .mapInArrow(_sets(words), f"class long, shingles binary, n long, {' long, '.join(PARITIES)} long"),
         "near-sets",
     )
-    sized = sets.select("class", (F.octet_length("shingles") / 8).cast("long").alias("n"))
-    total = sized.agg(F.sum("n")).first()[0] or 0
-    alone = (
-        sets.mapInArrow(_spread_shingles(total // GROUP_SHINGLES + 1), "part int, hashes binary, places binary, owners binary")
-        .groupBy("part").applyInArrow(_count_alone, "class long, alone long")
-        .groupBy("class").agg(F.sum("alone").alias("alone"))
-    )
-    able = sized.join(alone, "class", "left").select("class", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")).where(f"100 * common >= {percent} * n")
-    members = stored(buckets.join(able, "class"), "near-members")
-
-    possible = f"100 * least(a.common, b.common) >= {percent} * (a.n + b.n - least(a.common, b.common))"
-    central = members.groupBy("key").agg(F.max(F.struct((F.col("common") / F.col("n")).alias("part"), "n", (-F.col("class")).alias("last"), "common")).alias("c"))
-    central = central.select("key", (-F.col("c.last")).alias("class"), F.col("c.n").alias("n"), F.col("c.common").alias("common"))
-    stars = stored(
-        members.alias("a").join(central.alias("b"), F.expr(f"a.key = b.key and a.class != b.class and {possible}"))
-        .select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b")).distinct(),
-        "near-stars",
+    sketches = sets.select("class", "n", *PARITIES)
+    differ = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in PARITIES)
+    possible = F.expr(f"({differ}) * {100 + percent} <= (x.n + y.n) * {100 - percent}")
+
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("size"))
+    met = buckets.join(sizes, "key").groupBy("class").agg(F.sum("size").alias("met"))
+    central = buckets.join(met, "class").groupBy("key").agg(F.max(F.struct("met", (-F.col("class")).alias("last"))).alias("c")).select("key", (-F.col("c.last")).alias("middle"))
+    near_middle = buckets.join(central, "key").where("class != middle").select(F.least("class", "middle").alias("a"), F.greatest("class", "middle").alias("b")).distinct()
+    stars = (
+        near_middle.join(sketches.withColumnRenamed("class", "a").alias("x"), "a").join(sketches.withColumnRenamed("class", "b").alias("y"), "b")
+        .where(possible).select("a", "b")
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -199,14 +153,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = confirmed(stars)
     found = components(links, "a", "b")
-    labels = members.select("class").distinct().join(found.withColumnRenamed("node", "class"), "class", "left").select("class", F.coalesce("component", "class").alias("label"))
-    labelled = members.join(labels, "class")
-    middle = central.select("key", "class").join(labels, "class").select("key", F.col("label").alias("middle"))
-    outside = labelled.join(middle, "key").where("label != middle")
+    labels = candidates.join(found.withColumnRenamed("node", "class"), "class", "left").select("class", F.coalesce("component", "class").alias("label"))
+    labelled = buckets.join(labels, "class")
+    open_keys = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("key")
+    middles = central.join(open_keys, "key").join(labels.select(F.col("class").alias("middle"), F.col("label").alias("middle_label")), "middle").select("key", "middle_label")
+    labelled = stored(labelled.join(middles, "key").join(sketches, "class"), "near-unconnected")
     rest = (
-        outside.alias("a").join(labelled.alias("b"), F.expr(f"a.key = b.key and a.label != b.label and {possible}"))
-        .select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b")).distinct()
-        .join(stars, ["a", "b"], "left_anti")
+        labelled.where("label != middle_label").alias("x").join(labelled.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) & possible)
+        .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
     )
     more = confirmed(rest)
     if not more.isEmpty():

@@ -12,50 +12,60 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Distinct words whose ids a worker remembers.
+REMEMBERED = 700_000
+#: Punctuation that ends a word; the apostrophe is left out, as it can begin a token with letters.
+_MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 #: Sequences that one task can number.
 _TASK_SEQUENCES = 1 << 36
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class WordIds:
-    """Token ids of texts, as little-endian 32-bit bytes; each distinct word is tokenized once.
+class WordIds(dict):
+    """Token ids by word, as little-endian 32-bit bytes; each distinct word is tokenized once.
 
-    The vocabulary must drop white space and never join characters across it. Texts are cut
-    at plain spaces and line feeds only, where that is certain.
+    The vocabulary must ignore case, drop white space, split punctuation from letters and digits,
+    and never join characters across these borders.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self._known.__getitem__, words))
-        except KeyError:
-            pass
-        new = list({w for w in words if w not in self._known})
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known, new = {}, list(set(words))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False)):
-                self._known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return b"".join(map(self._known.__getitem__, words))
+        self._model = self._tokenizer.model
+
+    def encode(self, text: bytes) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.lower().split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if word.isalpha():  # ASCII letters only: nothing to normalize or split
+            ids = array("I", [t.id for t in self._model.tokenize(word.decode())]).tobytes()
+        elif stem and stem != word and stem.decode()[-1].isalnum():
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
+@lru_cache(1)
+def _encoder(path: str) -> WordIds:
+    """One per Python worker, so that tasks share what was tokenized before."""
+    return WordIds(path)
 
 
 def piece_lengths(tokens: int, capacity: int, smallest: int) -> list[int]:
@@ -77,7 +87,7 @@ def _pack(path: str, capacity: int, smallest: int, end_id: int):
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordIds(path)
+        encoder = _encoder(path)
         context = TaskContext.get()
         sequence = (context.partitionId() if context else 0) * _TASK_SEQUENCES
         open_bins: dict[int, list[int]] = {}  # by class: sequence, pieces to come, offset
@@ -99,7 +109,7 @@ def _pack(path: str, capacity: int, smallest: int, end_id: int):
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
+                ids = encoder.encode(text.as_py() or b"") + end
                 tokens, start = len(ids) // 4, 0
                 for length in piece_lengths(tokens, capacity, smallest):
                     piece = (doc_id, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), tokens)
@@ -140,7 +150,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     """
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(_pack(vocabulary, capacity, smallest, end_id), SCHEMA)
 
 
