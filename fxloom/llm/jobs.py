@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fxloom.llm.decontamination import benchmark_copies
 from fxloom.llm.near_dedup import near_duplicates
 from fxloom.llm.nearest import nearest
 from fxloom.llm.packing import pack, word_vocabulary
+from fxloom.llm.quality import fit, scored
+from fxloom.llm.substring_dedup import repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of a document that copies a benchmark item."""
+    return benchmark_copies(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates and whether it stays."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
@@ -27,3 +36,20 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     embeddings = _table(spark, tables_dir, "embeddings")
     return nearest(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size and digest once passages that repeat anywhere are cut."""
+    return repeated_passages(_table(spark, tables_dir, "documents"))[0]
+
+
+def judged_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """``documents`` with their quality score, learned from the labels: good ones are of quality and not toxic."""
+    labels = _table(spark, tables_dir, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
+    return scored(documents, fit(documents, labels))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score and whether it is kept."""
+    judged = judged_documents(spark, _table(spark, tables_dir, "documents"), tables_dir)
+    return judged.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))

@@ -17,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxloom.llm.fm_index import repeated_starts
 from fxloom.llm.storage import stored
 from fxloom.llm.text import PLACE, Words, mix, row_steps, words_of
 
+ROW = "row struct<id: long, text: long>"
 #: Words of an anchor.
 ANCHOR = 12
 #: Passages sent to one shard on average, and passages of one anchor from which on windows are counted instead.
@@ -161,33 +162,45 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.binary()).cast(pa.string())], ["row", "n_removed", "kept_sha256", "kept_text"])
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart even where they repeat an id; nulls in it equal each other."""
+    return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 35, hot: int = HOT_PASSAGES) -> tuple[DataFrame, DataFrame]:
     """Find words covered by a ``width``-word window that starts anywhere else too, and cut them.
 
     Returns two tables. The first has a row per document: ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept_sha256``, the digest of the kept words joined by single spaces. The second has
-    ``doc_id`` and ``kept_text`` for the documents that lose words. Windows are judged on the
-    texts as given, so every copy of a passage goes. Null texts have no words; shorter texts have no
-    windows. Ids must be unique and not null (``distinct_documents`` sees to that).
+    ``row`` and ``kept_text`` for the documents that lose words. Windows are judged on the
+    texts as given, so every copy of a passage goes. Null texts have no words; shorter texts have
+    no windows. Rows may repeat an id or lack it; a row that is there twice repeats its windows.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).cast("binary").alias("text"))
-    scanned = stored(texts.mapInArrow(_scan(width), "row long, n_words long, whole_sha256 string, anchor array<long>, first array<int>, windows array<int>"), "passage-runs")
+    texts = docs.select(_row_key(id_col, text_col).alias("row"), F.col(text_col).cast("binary").alias("text"))
+    scanned = stored(texts.mapInArrow(_scan(width), f"{ROW}, n_words long, whole_sha256 string, anchor array<long>, first array<int>, windows array<int>"), "passage-runs")
     runs = scanned.select("row", F.explode(F.arrays_zip("anchor", "first", "windows")).alias("r")).select("row", "r.*")
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") >= hot).alias("hot"))
-    wanted = runs.join(repeated, "anchor").groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "windows", "hot")).alias("runs"))
+    wanted = runs.join(repeated, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "windows", "hot")).alias("runs"))
     partly = stored(texts.join(wanted, "row"), "passage-texts")
-    passages = stored(partly.mapInArrow(_passages(width), "anchor long, hot boolean, row long, first int, passage binary"), "passages")
+    passages = stored(partly.mapInArrow(_passages(width), f"anchor long, hot boolean, {ROW}, first int, passage binary"), "passages")
     shards = passages.where("not hot").count() // SHARD_PASSAGES + 1
     by_search = (
         passages.where("not hot").select(F.pmod("anchor", F.lit(shards)).alias("shard"), "row", "first", "passage")
-        .groupBy("shard").applyInArrow(_search_shard(width), "row long, start int, end int")
+        .groupBy("shard").applyInArrow(_search_shard(width), f"{ROW}, start int, end int")
     )
-    windows = passages.where("hot").select("row", "first", "passage").mapInArrow(_windows(width), "window long, row long, start int")
+    windows = passages.where("hot").select("row", "first", "passage").mapInArrow(_windows(width), f"window long, {ROW}, start int")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     by_count = windows.join(twice, "window").select("row", "start", (F.col("start") + width).alias("end"))
     spans = by_search.unionByName(by_count).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    cut = stored(partly.select("row", "text").join(spans, "row").mapInArrow(_cut, "row long, n_removed long, kept_sha256 string, kept_text string"), "passage-cuts")
+    cut = stored(partly.select("row", "text").dropDuplicates(["row"]).join(spans, "row").mapInArrow(_cut, f"{ROW}, n_removed long, kept_sha256 string, kept_text string"), "passage-cuts")
     result = scanned.select("row", "n_words", "whole_sha256").join(cut.drop("kept_text"), "row", "left").select(
-        F.col("row").alias("doc_id"), "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256")
+        F.col("row.id").alias("doc_id"), "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256")
     )
-    return result, cut.select(F.col("row").alias("doc_id"), "kept_text")
+    return result, cut.select("row", "kept_text")
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 35) -> DataFrame:
+    """All rows and columns, with the repeated passages cut from the texts; others stay as they are."""
+    cut = repeated_passages(docs, id_col, text_col, width)[1].select(F.col("row").alias("__row"), F.col("kept_text").alias("__kept"))
+    joined = docs.withColumn("__row", _row_key(id_col, text_col)).join(cut, "__row", "left")
+    return joined.withColumn(text_col, F.coalesce("__kept", text_col)).select(docs.columns)

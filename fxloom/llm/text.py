@@ -21,6 +21,11 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+#: As above, with ASCII punctuation between words too.
+PUNCTUATION = _SPACE.copy()
+PUNCTUATION[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits (the finalizer of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -69,8 +74,11 @@ def row_steps(texts: pa.Array, limit: int = STEP_BYTES) -> Iterator[tuple[int, i
         yield start, len(sizes)
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; null counts as empty. ``lower`` ignores the case of A-Z."""
+def words_of(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """Find the words of every text; null counts as empty. ``lower`` ignores the case of A-Z.
+
+    ``between`` tells for each byte whether it separates words.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
@@ -78,7 +86,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     held = texts.buffers()[2]
     data = np.frombuffer(held, np.uint8)[offsets[0] : offsets[-1]] if held else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     cut[0] = cut[-1] = True
