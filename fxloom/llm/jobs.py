@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.llm.decontamination import benchmark_copies
+from fxloom.llm.html_text import page_texts
+from fxloom.llm.licences import licence_notices
 from fxloom.llm.near_dedup import near_duplicates
 from fxloom.llm.nearest import nearest
 from fxloom.llm.packing import pack, word_vocabulary
 from fxloom.llm.quality import fit, scored
 from fxloom.llm.substring_dedup import repeated_passages
+from fxloom.llm.url_filter import judge_urls
+
+#: Verdict, host and path of the rules for URLs.
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
+#: Words that mark a URL as a training example of those to reject.
+UNWANTED = "casino|pills|bets|spam|porn|viagra|jackpot"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +61,19 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score and whether it is kept."""
     judged = judged_documents(spark, _table(spark, tables_dir, "documents"), tables_dir)
     return judged.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def visible_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return page_texts(_table(spark, tables_dir, "pages"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licence_notices(_table(spark, tables_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path, rule and verdict. URLs with unwanted words teach the model what to reject."""
+    pages = _table(spark, tables_dir, "pages")
+    return judge_urls(pages, pages.select("url", (~F.lower("url").rlike(UNWANTED)).cast("int").alias("accepted")), URL_RULES)

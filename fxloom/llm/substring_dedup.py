@@ -5,9 +5,10 @@ windows have equal anchors, so windows are dealt to shards by anchor, and no doc
 streamed past every shard. Runs of neighbouring windows with one anchor travel as one passage.
 Passages whose anchor occurs once in the whole corpus can't repeat and are never sent.
 
-A shard holds a bounded number of words. Equal passages count once there. Anchors with very
-many passages would not fit one shard: their windows are compared by counting window hashes,
-which Spark combines before the shuffle.
+Equal passages are combined before they are sent: all their windows repeat, and a shard needs
+one of them. A shard holds a bounded number of words. Anchors with very many different passages
+would not fit one shard: their windows are compared by counting window hashes, which Spark
+combines before the shuffle.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ ROW = "row struct<id: long, text: long>"
 #: Words of an anchor.
 ANCHOR = 12
 #: Passages sent to one shard on average, and passages of one anchor from which on windows are counted instead.
-SHARD_PASSAGES, HOT_PASSAGES = 20_000, 5_000
+SHARD_PASSAGES, HOT_PASSAGES = 8_000, 5_000
 
 
 def _sequence_hash(h: np.ndarray, size: int) -> np.ndarray:
@@ -92,41 +93,27 @@ def _passages(width: int):
                 begin, end = words.begin[at], words.end[at + windows + width - 2]
                 held = memoryview(np.ascontiguousarray(words.data))
                 passages = pa.array([bytes(held[x:y]) for x, y in zip(begin.tolist(), end.tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([runs.field("anchor"), runs.field("hot"), part.column(0).take(pa.array(text)), pa.array(first), passages], ["anchor", "hot", "row", "first", "passage"])
+                yield pa.RecordBatch.from_arrays([runs.field("anchor"), part.column(0).take(pa.array(text)), pa.array(first), pa.array(windows), passages], ["anchor", "row", "first", "windows", "passage"])
 
     return run
 
 
 def _search_shard(width: int):
     def run(table: pa.Table) -> pa.Table:
+        """Words covered by repeated windows, for the passages of which there is one copy."""
         words = words_of(table["passage"])
-        counts = words.counts
-        whole = np.zeros(len(counts), np.uint64)
-        place = np.arange(len(words.hash)) - np.repeat(words.first[:-1], counts)
-        np.add.at(whole, np.repeat(np.arange(len(counts)), counts), mix(words.hash + place.astype(np.uint64) * PLACE[0]))
-        _, one, same, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-        # The text: each different passage once, with a symbol of its own kind between them.
-        sizes = counts[one]
+        sizes = words.counts
         begin = np.cumsum(sizes + 1) - sizes - 1
-        source = np.repeat(words.first[one] - begin, sizes + 1) + np.arange((sizes + 1).sum())
-        border = np.zeros(len(source), bool)
-        border[begin + sizes] = True
-        symbols = np.unique(np.where(border, np.uint64(0), words.hash[np.minimum(source, len(words.hash) - 1)]), return_inverse=True)[1]
-        marked = repeated_starts(symbols, begin[copies == 1], (sizes - width + 1)[copies == 1], width)
-        many = np.flatnonzero(copies > 1)
-        edge = np.zeros(len(marked) + 1, np.int64)
-        edge[begin[many]] += 1
-        edge[begin[many] + sizes[many] - width + 1] -= 1
-        marked = np.r_[False, marked | (np.cumsum(edge[:-1]) > 0), False]
-        starts, ends = np.flatnonzero(marked[1:] & ~marked[:-1]), np.flatnonzero(~marked[1:] & marked[:-1])
-        owner = np.searchsorted(begin, starts, side="right") - 1
-        # From different passages back to every row that holds them.
-        span = np.searchsorted(owner, np.arange(len(one) + 1))
-        n = (span[1:] - span[:-1])[same]
-        row = np.repeat(np.arange(len(same)), n)
-        found = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(span[:-1][same], n)
-        first = np.asarray(table["first"])[row] - begin[same[row]]
-        return pa.table({"row": table["row"].take(pa.array(row)), "start": (first + starts[found]).astype(np.int32), "end": (first + ends[found] + width - 1).astype(np.int32)})
+        # The text: all passages with a symbol of its own kind after each.
+        text = np.zeros(begin[-1] + sizes[-1] + 1, np.uint64)
+        text[np.arange(len(words.hash)) + np.repeat(np.arange(len(sizes)), sizes)] = words.hash
+        text = np.unique(text, return_inverse=True)[1]
+        single = np.asarray(table["copies"]) == 1
+        marked = np.r_[False, repeated_starts(text, begin[single], (sizes - width + 1)[single], width), False]
+        start, end = np.flatnonzero(marked[1:] & ~marked[:-1]), np.flatnonzero(~marked[1:] & marked[:-1])
+        row = np.searchsorted(begin, start, side="right") - 1
+        shift = np.asarray(table["first"])[row] - begin[row]
+        return pa.table({"row": table["row"].take(pa.array(row)), "start": (start + shift).astype(np.int32), "end": (end + shift + width - 1).astype(np.int32)})
 
     return run
 
@@ -179,19 +166,26 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(_row_key(id_col, text_col).alias("row"), F.col(text_col).cast("binary").alias("text"))
     scanned = stored(texts.mapInArrow(_scan(width), f"{ROW}, n_words long, whole_sha256 string, anchor array<long>, first array<int>, windows array<int>"), "passage-runs")
     runs = scanned.select("row", F.explode(F.arrays_zip("anchor", "first", "windows")).alias("r")).select("row", "r.*")
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") >= hot).alias("hot"))
-    wanted = runs.join(repeated, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "windows", "hot")).alias("runs"))
+    repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    wanted = runs.join(repeated, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "windows")).alias("runs"))
     partly = stored(texts.join(wanted, "row"), "passage-texts")
-    passages = stored(partly.mapInArrow(_passages(width), f"anchor long, hot boolean, {ROW}, first int, passage binary"), "passages")
-    shards = passages.where("not hot").count() // SHARD_PASSAGES + 1
+    passages = partly.mapInArrow(_passages(width), f"anchor long, {ROW}, first int, windows int, passage binary")
+    passages = stored(passages.withColumn("digest", F.xxhash64("passage")), "passages")
+    same = ["anchor", "digest"]
+    different = stored(passages.groupBy(same).agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("row", "first", "passage"))), "different-passages")
+    copied = different.where("copies > 1").select(same)
+    by_copy = passages.select(*same, "row", "first", "windows").join(copied, same).select("row", F.col("first").alias("start"), (F.col("first") + F.col("windows") + (width - 1)).alias("end"))
+    crowded = different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") >= hot).select("anchor")
+    few = different.join(crowded, "anchor", "left_anti")
+    shards = different.count() // SHARD_PASSAGES + 1
     by_search = (
-        passages.where("not hot").select(F.pmod("anchor", F.lit(shards)).alias("shard"), "row", "first", "passage")
+        few.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "row", "first", "passage", "copies")
         .groupBy("shard").applyInArrow(_search_shard(width), f"{ROW}, start int, end int")
     )
-    windows = passages.where("hot").select("row", "first", "passage").mapInArrow(_windows(width), f"window long, {ROW}, start int")
+    windows = different.join(crowded, "anchor", "left_semi").select("row", "first", "passage").mapInArrow(_windows(width), f"window long, {ROW}, start int")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     by_count = windows.join(twice, "window").select("row", "start", (F.col("start") + width).alias("end"))
-    spans = by_search.unionByName(by_count).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = by_copy.unionByName(by_search).unionByName(by_count).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = stored(partly.select("row", "text").dropDuplicates(["row"]).join(spans, "row").mapInArrow(_cut, f"{ROW}, n_removed long, kept_sha256 string, kept_text string"), "passage-cuts")
     result = scanned.select("row", "n_words", "whole_sha256").join(cut.drop("kept_text"), "row", "left").select(
         F.col("row.id").alias("doc_id"), "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256")
