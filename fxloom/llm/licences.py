@@ -1,6 +1,6 @@
 """Licence scan: a trained paragraph classifier over word n-grams.
 
-A sparse logistic regression for each licence family, trained on short notices and on ordinary
+A sparse multinomial logistic regression, trained on short notices and on ordinary
 paragraphs of the corpus, scores every paragraph by its words and word pairs. A paragraph that no
 family reaches the limit for is of no known licence. A prediction counts only if the paragraph also
 holds most of the word pairs of one of the family's templates. Scoring is plain DataFrame work.
@@ -70,17 +70,19 @@ def _weights(docs: DataFrame, max_ordinary: int) -> DataFrame:
     ordinary = ordinary.where(~F.lower("text").rlike(MARKS) & (F.length("text") > 0)).groupBy("doc_id").agg(F.min("text").alias("text")).select(F.lit("").alias("family"), "text")
     # Each notice also stands within ordinary words, and with its end cut off.
     notices = _templates(spark).select("family", F.explode(F.array("template", F.concat(F.lit("copyright notice "), "template"), F.concat("template", F.lit(" see the file for details")), F.expr("substring(template, 1, int(0.8 * length(template)))"))).alias("text"))
-    rows = notices.unionByName(ordinary).select("family", _grams(F.col("text")).alias("grams")).cache()
+    classes = ["", *TEMPLATES]
+    label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
+    # The sample is bounded, so one partition holds it and each fitting step is one short task.
+    rows = notices.unionByName(ordinary).select(label.alias("label"), _grams(F.col("text")).alias("grams")).coalesce(1).cache()
     vocabulary = CountVectorizer(inputCol="grams", outputCol="features", minDF=2, vocabSize=20_000, binary=True).fit(rows)
-    rows = vocabulary.transform(rows)
-    found = []
-    for family in TEMPLATES:
-        labelled = rows.select("features", (F.col("family") == family).cast("double").alias("label"))
-        labelled = labelled.withColumn("weight", F.when(F.col("label") == 1, 20.0).otherwise(1.0))
-        model = LogisticRegression(regParam=0.002, elasticNetParam=0.5, maxIter=60, weightCol="weight", standardization=False).fit(labelled)
-        found.append((family, None, float(model.intercept)))
-        found += [(family, vocabulary.vocabulary[i], float(w)) for i, w in enumerate(model.coefficients.toArray()) if w]
+    rows_with_weight = vocabulary.transform(rows).withColumn("weight", F.when(F.col("label") > 0, 20.0).otherwise(1.0))
+    fitted = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=40, weightCol="weight", standardization=False).fit(rows_with_weight)
     rows.unpersist()
+    bias, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
+    found = []
+    for i, family in enumerate(classes[1:], 1):  # each family against ordinary text
+        found.append((family, None, float(bias[i] - bias[0])))
+        found += [(family, gram, float(w)) for gram, w in zip(vocabulary.vocabulary, weights[i] - weights[0]) if w]
     return spark.createDataFrame(found, "family string, gram string, weight double")
 
 
