@@ -114,8 +114,15 @@ def instant_to_utc_ntz(ts: ColumnOrName) -> Column:
 
 
 def parse_json(text: ColumnOrName) -> Column:
-    """The text as a VARIANT, or NULL when it is NULL or not one JSON value."""
-    return F.try_parse_json(_col(text))
+    """The text as a VARIANT, or NULL when it is NULL or not exactly one JSON value.
+
+    The parser ignores what follows a value. Within an array and within an object, nothing
+    but one value can stand alone. A document that repeats a key counts as unreadable.
+    """
+    text = _col(text)
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(items) == 1) & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def json_success(text: ColumnOrName) -> Column:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -310,22 +311,26 @@ def extract_cycle_once_all_processes(
     return spark.createDataFrame([], _COUNTS_SCHEMA) if result is None else result.counts
 
 
+def _content(table: DataFrame, *columns: str) -> tuple:
+    """Equal for tables that hold the same rows in ``columns``, in any order."""
+    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
+
+
 def extract_retry_rounds(
     spark: SparkSession,
     tables_dir: str,
     run_ts: datetime = DEFAULT_RUN_TS,
-    max_rounds: int = 10,
 ) -> DataFrame:
     """Daily passes until no flagship request is pending, each fed the tables the
-    previous one wrote. Stops early when a pass completes no request and
-    changes no ledger status (a fixpoint: recorded answers never change), or after
-    ``max_rounds``. Returns one summary row per pass."""
+    previous one wrote. Stops early only when a pass leaves every status in the ledger and the
+    requests as it was: recorded answers never change, so no later pass would differ.
+    Returns one summary row per pass."""
     requests, ledger, responses = _tables(spark, tables_dir)
     root = new_work_dir(spark, "extract_retry_rounds")
     fetch = _replay(responses)
     summaries = []
     previous = None
-    for n in range(1, max_rounds + 1):
+    for n in count(1):
         result = run_workflow_pass(spark, requests, ledger, fetch, f"{root}/round{n}", run_ts)
         if result is None:
             break
@@ -340,12 +345,12 @@ def extract_retry_rounds(
         ).count()
         summary = {"round": n, **stats.asDict(), "still_pending": still}
         summaries.append(summary)
-        signature = (summary["items_completed"], summary["items_failed"], summary["still_pending"])
         requests = result.requests.select(*[f.name for f in REQUESTS.fields])
         ledger = result.ledger.select(*[f.name for f in LEDGER.fields])
-        if summary["still_pending"] == 0 or signature == previous:
+        statuses = (_content(requests, "id", "status"), _content(ledger, "request_id", "extract_date", "status"))
+        if summary["still_pending"] == 0 or statuses == previous:
             break
-        previous = signature
+        previous = statuses
     schema = "round int, pending_requests bigint, items bigint, items_completed bigint, items_failed bigint, still_pending bigint"
     rows = [
         (s["round"], s["pending_requests"], s["items"], s["items_completed"], s["items_failed"], s["still_pending"])

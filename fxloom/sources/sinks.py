@@ -9,6 +9,7 @@ interrupted write is never read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,20 +47,24 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> Dat
     return joined.select(*columns)
 
 
-def _complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete ``v<N>`` versions under ``path`` on any Hadoop file system."""
+def _complete_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Complete versions under ``path``, on any Hadoop file system: number and folder.
+
+    A write that stopped leaves a folder without ``_SUCCESS``, which is passed over.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    out = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+        number = name.removeprefix("v").partition("-")[0]
+        if status.isDirectory() and name.startswith("v") and number.isdigit():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
+                out[int(number)] = f"{path}/{name}"
+    return out
 
 
 class VersionedTable:
@@ -73,34 +78,34 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        return _complete_versions(self.spark, self.path)
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest version, or the newest below ``before``; None if there is none.
 
-    def exists(self) -> bool:
-        return bool(self._versions())
+        A batch that runs again after a stop must read what it read the first time, so it
+        names its own version here.
+        """
+        versions = _complete_versions(self.spark, self.path)
+        numbers = [n for n in versions if before is None or n < before]
+        return self.spark.read.parquet(versions[max(numbers)]) if numbers else None
 
-    def current_path(self) -> str | None:
-        versions = self._versions()
-        return f"{self.path}/v{versions[-1]}" if versions else None
-
-    def read(self) -> DataFrame | None:
-        current = self.current_path()
-        return None if current is None else self.spark.read.parquet(current)
+    def exists(self) -> bool:
+        return bool(_complete_versions(self.spark, self.path))
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), version: int | None = None) -> DataFrame:
         """Store ``df`` as the next version, or as ``version`` when given. A given
         version that is already complete is not written again (an idempotent replay,
-        such as a streaming batch re-run after a restart)."""
-        versions = self._versions()
-        if version is not None and version in versions:
-            return self.spark.read.parquet(f"{self.path}/v{version}")
-        number = version if version is not None else ((versions[-1] + 1) if versions else 1)
-        nxt = f"{self.path}/v{number}"
+        such as a streaming batch re-run after a restart). Each write has a folder of its own,
+        so what a stopped write left behind is never in the way."""
+        versions = _complete_versions(self.spark, self.path)
+        if version in versions:
+            return self.spark.read.parquet(versions[version])
+        number = version if version is not None else max(versions, default=0) + 1
+        folder = f"{self.path}/v{number}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(nxt)
-        return self.spark.read.parquet(nxt)
+        writer.parquet(folder)
+        return self.spark.read.parquet(folder)
 
 
 def materialize_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
