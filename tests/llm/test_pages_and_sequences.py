@@ -1,0 +1,84 @@
+"""Packing, neighbours, pages, URLs, licences and revisits on small rows made up for these tests."""
+
+import os
+import zlib
+from datetime import datetime
+
+import numpy as np
+from tokenizers import Tokenizer
+
+from fxloom.llm.html_text import page_texts, visible_text
+from fxloom.llm.licences import licence_notices
+from fxloom.llm.nearest import nearest
+from fxloom.llm.packing import pack, word_vocabulary
+from fxloom.llm.revisits import canonical_url, resolve_revisits
+from fxloom.llm.url_filter import judge_urls
+
+
+def test_packing_is_an_exact_cut_of_the_tokens(spark):
+    texts = [None, "", "It's DON'T; (well-known)... x9,y! 'tis", "Élan vital, naïve — “quoted”.\tçà", "word " * 5000, "áb 中文，字 12345"]
+    vocabulary = word_vocabulary(os.environ["TOKENIZER_DIR"])
+    rows = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary).collect()
+    tokenizer = Tokenizer.from_file(vocabulary)
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        assert [p.start for p in pieces] == [sum(q.length for q in pieces[:k]) for k in range(len(pieces))]
+        assert sum(p.length for p in pieces) == len(ids) == pieces[0].doc_tokens
+        assert all(p.ids_crc32 == zlib.crc32(ids[p.start : p.start + p.length].tobytes()) for p in pieces)
+    for sequence in {r.sequence_id for r in rows}:
+        held = sorted((r.offset, r.length) for r in rows if r.sequence_id == sequence)
+        assert [o for o, _ in held] == [sum(n for _, n in held[:k]) for k in range(len(held))]
+        assert sum(n for _, n in held) <= 2048
+
+
+def test_nearest_with_ties_and_unusable_vectors(spark):
+    rows = [(0, [0.0, 1.0]), (1, [0.0, 2.0]), (2, [0.0, 2.0]), (3, [3.0, 1.0]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]), (7, [None, 1.0]), (8, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest(table, table.where("vec_id in (0, 5)"), k=3).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 3.0)]
+
+
+def test_page_layout(spark):
+    page = "<title>t</title><script>if (a<b) '</p>'</script><h1>A &amp; B</h1><p>one<p>two<br>three<ul><li>x<li>y</ul><div hidden>no</div><table><tr><th>key<th>n<tr><td>long key<td>1</table>"
+    assert visible_text(page) == "A & B\n\none\n\ntwo\nthree\n\n- x\n- y\n\nkey       n\nlong key  1"
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "plain"), (4, "<p"), (5, "<div>" * 3000 + "deep")], "page_id long, html string")
+    assert [r.text for r in page_texts(odd).orderBy("page_id").collect()] == ["", "", "plain", "<p", "deep"]
+
+
+def test_url_rules_and_model(spark):
+    urls = ["HTTP://WWW.Example.com/en/x?q", "http://example.com/en/", "http://a.b.com/", "http://notexample.com/en/", None, "no url", "http://x.com"]
+    urls += [f"http://good{i}.org/page/{i}" for i in range(40)] + [f"http://casino{i}.org/win/{i}" for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labelled = pages.where("page_id >= 7").selectExpr("url", "int(url like '%good%') as accepted")
+    got = judge_urls(pages, labelled, [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/")]).orderBy("page_id").collect()
+    assert [(r.host, r.path, r.rule, r.verdict) for r in got[:4]] == [("www.example.com", "/en/x", "www.example.com/en/", "allow"), ("example.com", "/en/", "example.com/en/", "block"), ("a.b.com", "/", "com/", "allow"), ("notexample.com", "/en/", "com/", "allow")]
+    assert [(r.host, r.path, r.rule) for r in got[4:7]] == [("", "", None), ("", "", None), ("x.com", "", None)]
+    assert [r.verdict for r in got[7:]] == ["allow"] * 40 + ["block"] * 40
+
+
+def test_licence_notices(spark):
+    texts = ["Some words.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "A licence to kill", None, "", "plain text about rivers and stones"]
+    got = licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in got] == [(0, 1, "MIT"), (1, 0, "Apache-2.0"), (2, 0, "unknown")]
+
+
+def test_revisits_take_the_latest_earlier_response(spark):
+    at = lambda day, hour=0: datetime(2026, 1, day, hour)
+    head = lambda tag, size="0": [("ETag", tag), ("Content-Length", size)]
+    rows = [
+        ("a", "response", "http://www.X.org/p/#top", at(2), 200, head("1", "10")),
+        ("b", "response", "https://x.org/p", at(4), 200, head("2", "20")),
+        ("c", "revisit", "http://x.org/p/", at(3), 304, head('W/1')),
+        ("d", "revisit", "http://x.org/p", at(9), 304, [*head("2"), ("Expires", "soon")]),
+        ("e", "revisit", "http://x.org/p", at(4, 5), 304, head("1")),
+        ("f", "revisit", "http://x.org/p", at(1), 304, head("1")),
+        ("g", "revisit", None, None, 304, None),
+    ]
+    table = spark.createDataFrame(rows, "record_id string, kind string, url string, captured_at timestamp, status int, headers array<struct<name: string, value: string>>")
+    got = {r.record_id: r for r in resolve_revisits(table).collect()}
+    assert {k: (r.response_id, r.outcome) for k, r in got.items()} == {
+        "c": ("a", "resolved"), "d": ("b", "resolved"), "e": (None, "validators differ"), "f": (None, "no earlier response"), "g": (None, "no earlier response"),
+    }
+    assert dict(got["d"].headers) == {"ETag": "2", "Content-Length": "20", "Expires": "soon"}
+    assert table.select(canonical_url(table.url)).distinct().count() == 2
