@@ -35,9 +35,12 @@ def exact_avg(c: Column | str) -> Column:
 
 
 def _closing_key() -> Column:
-    # The week's closing row is its latest date; ties go to the greatest id,
-    # a NULL id ranking lowest.
-    return F.struct("date_val", "id")
+    # The week's closing row is its latest date; ties go to the greatest id, a NULL id
+    # ranking lowest. One decimal instead of a struct, so that Spark can aggregate by hash:
+    # the weekday times 10^20, which is beyond the range of ids, plus the id.
+    day = F.coalesce(F.weekday("date_val"), F.lit(0)).cast("decimal(1,0)")
+    lowest = F.lit("-9223372036854775809").cast("decimal(20,0)")
+    return day * F.lit("100000000000000000000").cast("decimal(21,0)") + F.coalesce(F.col("id").cast("decimal(20,0)"), lowest)
 
 
 def weekly_rollup(series: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
@@ -76,11 +79,11 @@ def weekly_last_value(series: DataFrame, keys: Sequence[str] = ("pair",)) -> Dat
 
 
 def _side_stats(is_side: Column, prefix: str) -> list[Column]:
-    rate = F.when(is_side, F.col("rate"))
+    # A side is a single weekly row, so max only picks it.
     return [
-        F.max_by(rate, F.when(is_side, _closing_key())).alias(f"{prefix}_last"),
-        F.max(rate).alias(f"{prefix}_max"),
-        exact_avg(rate).alias(f"{prefix}_avg"),
+        F.max(F.when(is_side, F.col("last_weekly_value"))).alias(f"{prefix}_last"),
+        F.max(F.when(is_side, F.col("max_val"))).alias(f"{prefix}_max"),
+        F.max(F.when(is_side, F.col("avg_val"))).alias(f"{prefix}_avg"),
         F.count_if(is_side).alias(f"{prefix}_rows"),
     ]
 
@@ -99,30 +102,18 @@ def weekly_comparison(
     ``((prev - curr) / prev) * 100``; ``slope`` labels the closing difference.
     ``last_updated_run`` is the latest ``updated_at`` of the current week.
 
-    Plan: each row feeds its own week as the current side and the following week
-    as the previous side, so one aggregation (one shuffle, combined map-side)
-    yields both sides of every comparison; no self-join of the weekly rollup.
+    Plan: the rows are rolled up by week first. Each of the few weekly rows then feeds its
+    own week as the current side and the following week as the previous side, so a second,
+    small aggregation yields both sides of every comparison without a self-join.
 
     ``on_zero`` chooses what a zero previous value gives: ``'error'`` or ``'null'``.
     """
-    week = week_start("date_val")
     # A row without a date has no week, so it can never meet the seven-day offset.
-    fed = series.where(F.col("date_val").isNotNull()).select(
-        *keys,
-        "id",
-        "date_val",
-        "rate",
-        "updated_at",
-        F.explode(F.array(F.lit(0), F.lit(7))).alias("offset"),
-        week.alias("own_week"),
-    ).select(
-        *keys,
-        "id",
-        "date_val",
-        "rate",
-        "updated_at",
+    weekly = weekly_rollup(series.where(F.col("date_val").isNotNull()), keys)
+    fed = weekly.select("*", F.explode(F.array(F.lit(0), F.lit(7))).alias("offset")).select(
+        "*",
         (F.col("offset") == 0).alias("is_curr"),
-        F.date_add("own_week", F.col("offset")).alias("curr_first_week_day"),
+        F.date_add("first_week_day", F.col("offset")).alias("curr_first_week_day"),
     )
     is_curr = F.col("is_curr")
     weeks = (
@@ -130,7 +121,7 @@ def weekly_comparison(
         .agg(
             *_side_stats(is_curr, "curr"),
             *_side_stats(~is_curr, "prev"),
-            F.max(F.when(is_curr, F.col("updated_at"))).alias("last_updated_run"),
+            F.max(F.when(is_curr, F.col("max_updated_at"))).alias("last_updated_run"),
         )
         .where((F.col("curr_rows") > 0) & (F.col("prev_rows") > 0))
     )

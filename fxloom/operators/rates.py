@@ -42,17 +42,25 @@ def wide_to_long(rates: DataFrame, pairs: Sequence[str] = PAIRS) -> DataFrame:
 
 
 def long_to_wide(long: DataFrame, pairs: Sequence[str] = PAIRS) -> DataFrame:
-    """Pivot ``(pair, date_val, rate, updated_at)`` back to one row per date.
+    """Pivot ``(pair, date_val, rate, updated_at)``, with or without ``id``, back to one row per date.
 
-    The pair list is given, so Spark skips the distinct-values pass. ``updated_at``
-    is the latest of the date's rows.
+    Where a date repeats, each pair takes the rate of its latest update, then of the greatest
+    ``id``, then the greatest rate; ``id`` and ``updated_at`` are those of the date's latest row.
+    Rows without a date share one row. First each pair is reduced to its newest rate, combined
+    map-side, so that a date gathers no more entries than there are pairs.
     """
-    return (
-        long.groupBy("date_val")
-        .pivot("pair", list(pairs))
-        .agg(F.first("rate"))
-        .join(long.groupBy("date_val").agg(F.max("updated_at").alias("updated_at")), "date_val")
+    has_id = "id" in long.columns
+    rows = long if has_id else long.withColumn("id", F.lit(None).cast("long"))
+    newest = (
+        rows.where(F.col("pair").isin(list(pairs))).groupBy("date_val", "pair")
+        .agg(F.max(F.struct("updated_at", "id", "rate")).alias("newest"))
     )
+    dates = newest.groupBy("date_val").agg(
+        F.max(F.struct("newest.updated_at", "newest.id")).alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("pair", "newest.rate"))).alias("rates"),
+    )
+    ids = [F.col("last.id").alias("id")] if has_id else []
+    return dates.select(*ids, "date_val", *[F.col("rates")[p].alias(p) for p in pairs], F.col("last.updated_at").alias("updated_at"))
 
 
 def document_date(filename) -> F.Column:

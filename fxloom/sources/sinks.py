@@ -28,7 +28,7 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> Dat
     The target is a keyed table (one row per key). Columns new in ``delta`` are
     added to the target, older rows getting NULL; columns only in the target are
     NULL on the new rows. One full outer join on the key, so ``delta`` is computed
-    once; a small side is broadcast by adaptive execution.
+    once; both sides are shuffled, as Spark never broadcasts a side of a full outer join.
     """
     keys = list(key)
     marked = delta.withColumn("_from_delta", F.lit(True))
