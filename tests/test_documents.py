@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxloom.operators import raw, rates
 from fxloom.plans.raw_documents import load_raw_once
-from fxloom.sources.files import scan_json_files
+from fxloom.sources.files import scan_json_files, unreadable_files
 from fxloom.streaming.ingest import ingest_documents
 
 GOOD = '{"success": true, "quotes": {"USDMXN": 18.5, "USDEUR": "0.9"}}'
@@ -57,6 +57,18 @@ def test_scan_of_missing_folder_is_empty(spark, tmp_path):
     assert scan_json_files(spark, str(tmp_path / "nothing")).count() == 0
 
 
+def test_unreadable_files_are_reported_with_their_problem(spark, tmp_path):
+    root = _landing(tmp_path)
+    _put(root, "usd-history/2026-01-07.json", GOOD + " and more", datetime(2026, 3, 1))
+    got = {(r.filename, r.size_bytes, r.problem) for r in unreadable_files(spark, root).collect()}
+    assert got == {
+        ("usd-history/2026-01-03.json", 29, "not_json"),
+        ("usd-history/2026-01-04.json", 0, "empty"),
+        ("usd-history/2026-01-07.json", len(GOOD) + 9, "not_json"),
+    }
+    assert unreadable_files(spark, str(tmp_path / "nothing")).count() == 0
+
+
 def test_load_once_appends_new_and_rewritten_files_only(spark, tmp_path):
     root = _landing(tmp_path)
     raw_path = str(tmp_path / "raw")

@@ -167,6 +167,22 @@ def test_long_to_wide_restores_non_null_rates(spark, small_dir):
     assert long.select("date_val", "pair", "rate").exceptAll(a.select("date_val", "pair", "rate")).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_long_to_wide_takes_the_latest_row_of_a_repeated_date(spark, parts):
+    day, early, late = date(2026, 1, 1), datetime(2026, 1, 2), datetime(2026, 1, 3)
+    long = spark.createDataFrame(
+        [(1, day, "usdmxn", 1.0, early), (2, day, "usdmxn", 2.0, late), (3, day, "usdmxn", 3.0, late), (1, day, "usdeur", 4.0, early)],
+        "id long, date_val date, pair string, rate double, updated_at timestamp_ntz",
+    )
+    back = rates.long_to_wide(long.repartition(parts), ["usdmxn", "usdeur"])
+    assert [tuple(r) for r in back.collect()] == [(3, day, 3.0, 4.0, late)]
+
+
+def test_weekly_models_aggregate_by_hash(spark, small_dir):
+    plan = jobs.weekly_report_all_pairs(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_model_build_skips_models_downstream_of_a_failure(spark, tmp_path):
     from fxloom.plans.models_build import build_models
     from fxloom.sources.sinks import VersionedTable
