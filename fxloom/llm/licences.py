@@ -1,8 +1,8 @@
 """Licence scan: a trained paragraph classifier over word n-grams.
 
 A sparse multinomial logistic regression, trained on short notices and on ordinary
-paragraphs of the corpus, scores every paragraph by its words and word pairs. A paragraph that no
-family reaches the limit for is of no known licence. A prediction counts only if the paragraph also
+paragraphs of the corpus, scores every paragraph by its words and word pairs. A paragraph for which no
+family reaches a limit, set on examples held out from training, is of no known licence. A prediction counts only if the paragraph also
 holds most of the word pairs of one of the family's templates. Scoring is plain DataFrame work.
 """
 
@@ -13,6 +13,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxloom.llm.storage import stored
+
 #: Notices by licence family.
 TEMPLATES = {
     "MIT": [
@@ -43,14 +45,15 @@ TEMPLATES = {
 }
 #: Each template holds one of these, so a paragraph without them can't be confirmed.
 MARKS = "licen[sc]e|permission|redistribut"
-#: Probability from which on a family is predicted, and the part of a template that must be there.
-SURE, CONFIRMED = 0.5, 0.7
+#: Part of a template's n-grams that must be there.
+CONFIRMED = 0.7
 
 
 def _grams(text: Column) -> Column:
     """Distinct words and word pairs, in lower case and without punctuation around words."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|\.(?=\s|$)"), lambda w: w != "")
-    pairs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.try_element_at(words, i + 2)))
+    # Zipped rather than looked up word by word, which would cut the text again for each word.
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w, following: F.concat_ws(" ", w, following))
     return F.array_distinct(F.concat(words, pairs))
 
 
@@ -62,30 +65,57 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", r"\n+")).alias("paragraph", "text"))
 
 
-def _weights(docs: DataFrame, max_ordinary: int) -> DataFrame:
-    """Per family and n-gram its weight; the n-gram null has the bias."""
-    spark = docs.sparkSession
-    share = max_ordinary / max(1, docs.count())
-    ordinary = _paragraphs(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
-    ordinary = ordinary.where(~F.lower("text").rlike(MARKS) & (F.length("text") > 0)).groupBy("doc_id").agg(F.min("text").alias("text")).select(F.lit("").alias("family"), "text")
-    # Each notice also stands within ordinary words, and with its end cut off.
-    notices = _templates(spark).select("family", F.explode(F.array("template", F.concat(F.lit("copyright notice "), "template"), F.concat("template", F.lit(" see the file for details")), F.expr("substring(template, 1, int(0.8 * length(template)))"))).alias("text"))
-    classes = ["", *TEMPLATES]
+def _weights(rows: DataFrame) -> DataFrame:
+    """Per family and n-gram its weight against ordinary text; the n-gram null has the bias."""
+    spark, classes = rows.sparkSession, ["", *TEMPLATES]
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
     # The sample is bounded, so one partition holds it and each fitting step is one short task.
-    rows = notices.unionByName(ordinary).select(label.alias("label"), _grams(F.col("text")).alias("grams")).coalesce(1).cache()
-    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", minDF=2, vocabSize=20_000, binary=True).fit(rows)
-    rows_with_weight = vocabulary.transform(rows).withColumn("weight", F.when(F.col("label") > 0, 20.0).otherwise(1.0))
-    fitted = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=40, weightCol="weight", standardization=False).fit(rows_with_weight)
+    rows = rows.select(label.alias("label"), "grams", F.when(F.col("family") != "", 20.0).otherwise(1.0).alias("weight")).coalesce(1).cache()
+    # Only n-grams of notices can speak for a family; the bias stands for ordinary text.
+    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", minDF=2, binary=True).fit(rows.where("label > 0"))
+    fitted = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=40, weightCol="weight", standardization=False).fit(vocabulary.transform(rows))
     rows.unpersist()
     bias, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
     found = []
-    for i, family in enumerate(classes[1:], 1):  # each family against ordinary text
+    for i, family in enumerate(classes[1:], 1):
         found.append((family, None, float(bias[i] - bias[0])))
         found += [(family, gram, float(w)) for gram, w in zip(vocabulary.vocabulary, weights[i] - weights[0]) if w]
     return spark.createDataFrame(found, "family string, gram string, weight double")
 
 
+def _scores(paragraphs: DataFrame, weights: DataFrame) -> DataFrame:
+    """``text``, ``family`` and log-odds against ordinary text, for families that share an n-gram with the paragraph."""
+    bias = weights.where("gram is null").select("family", F.col("weight").alias("bias"))
+    return (
+        paragraphs.select("text", F.explode("grams").alias("gram")).join(F.broadcast(weights.where("gram is not null")), "gram")
+        .groupBy("text", "family").agg(F.sum("weight").alias("score")).join(F.broadcast(bias), "family")
+        .select("text", "family", (F.col("score") + F.col("bias")).alias("score"))
+    )
+
+
+def _fit(docs: DataFrame, max_ordinary: int) -> tuple[DataFrame, float]:
+    """The model's weights, and the log-odds from which on a paragraph isn't unknown.
+
+    The limit lies between the scores of ordinary paragraphs and of notices that the model wasn't fitted to.
+    """
+    share = max_ordinary / max(1, docs.count())
+    sample = _paragraphs(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
+    ordinary = sample.where(~F.lower("text").rlike(MARKS) & (F.length("text") > 0)).groupBy("doc_id").agg(F.min("text").alias("text"))
+    ordinary = ordinary.select(F.lit("").alias("family"), "text", (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held_out"))
+    # Each notice also stands within ordinary words, and with its end cut off.
+    line = F.col("template")
+    forms = [line, F.concat(F.lit("copyright notice "), line), F.concat(line, F.lit(" see the file for details")), F.expr("substring(template, 1, int(0.8 * length(template)))")]
+    unseen = F.concat(F.lit("please note: "), line, F.lit(" all other rights stay with their owners"))
+    forms = F.array(*(F.struct(f.alias("text"), F.lit(f is unseen).alias("held_out")) for f in [*forms, unseen]))
+    notices = _templates(docs.sparkSession).select("family", F.inline(forms))
+    rows = stored(notices.unionByName(ordinary).withColumn("grams", _grams(F.col("text"))), "licence-examples")
+    weights = _weights(rows.where("not held_out"))
+    tried = rows.where("held_out").select("text", (F.col("family") != "").alias("notice"), "grams").dropDuplicates(["text"])
+    best = tried.join(_scores(tried, weights).groupBy("text").agg(F.max("score").alias("score")), "text", "left")
+    limits = best.agg(F.expr("percentile(score, 0.05) filter (where notice)").alias("low"), F.expr("percentile(score, 0.999) filter (where not notice)").alias("high")).first()
+    return weights, (limits["low"] + limits["high"]) / 2 if limits["high"] is not None else 0.0
+
+
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_ordinary: int = 2_000) -> DataFrame:
     """One row per licence notice: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability`` and ``overlap``.
 
@@ -94,19 +124,13 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     most about ``max_ordinary`` documents give ordinary paragraphs for training; all are scanned.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    weights = _weights(docs, max_ordinary)
+    weights, limit = _fit(docs, max_ordinary)
     marked = _paragraphs(docs.where(F.lower("text").rlike(MARKS))).where(F.lower("text").rlike(MARKS))
     # Notices are the same in many documents: each different paragraph is judged once.
     different = marked.select("text").distinct().withColumn("grams", _grams(F.col("text")))
-    bias = weights.where("gram is null").select("family", F.col("weight").alias("bias"))
-    scores = (
-        different.select("text", F.explode("grams").alias("gram")).join(F.broadcast(weights.where("gram is not null")), "gram")
-        .groupBy("text", "family").agg(F.sum("weight").alias("score")).join(F.broadcast(bias), "family")
-        .select("text", "family", (1 / (1 + F.exp(-F.col("score") - F.col("bias")))).alias("probability"))
-    )
     templates = _templates(docs.sparkSession).select("family", _grams(F.col("template")).alias("wanted"))
     judged = (
-        scores.where(F.col("probability") >= SURE).join(different, "text").join(F.broadcast(templates), "family")
+        _scores(different, weights).where(F.col("score") >= limit).withColumn("probability", 1 / (1 + F.exp(-F.col("score")))).join(different, "text").join(F.broadcast(templates), "family")
         .withColumn("overlap", F.size(F.array_intersect("grams", "wanted")) / F.size("wanted")).where(F.col("overlap") >= CONFIRMED)
         .groupBy("text").agg(F.max(F.struct("overlap", "probability", "family")).alias("best"))
     )

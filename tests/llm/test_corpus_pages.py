@@ -82,3 +82,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
     }
     assert dict(got["d"].headers) == {"ETag": "2", "Content-Length": "20", "Expires": "soon"}
     assert table.select(canonical_url(table.url)).distinct().count() == 2
+
+
+def test_licence_notices_in_long_and_odd_texts(spark):
+    words = " ".join(f"word{i % 997}" for i in range(60_000))
+    texts = [words + "\nLicensed under CC BY 4.0.\n" + words, "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-NC 4.0.", "the driver held a licence and drove on", "\n\n"]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, family string")
+    got = {(r.doc_id, r.paragraph, r.family) for r in licence_notices(rows).collect()}
+    assert got == {(0, 1, "CC-BY-4.0"), (1, 0, "CC-BY-NC-4.0"), (2, 0, "CC-BY-NC-4.0"), (3, 0, "unknown")}
+
+
+def test_licence_notices_of_an_empty_table(spark):
+    assert licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
