@@ -186,3 +186,17 @@ def daily_change(
         round_values(percent_change(F.col("prev_rate"), cur["rate"], on_zero)).alias("prc_change"),
     )
 
+
+def daily_change_of_pairs(rates: DataFrame, pairs: Sequence[str]) -> DataFrame:
+    """``daily_change`` of many pairs of the wide table; a zero previous rate gives NULL.
+
+    Each day meets the day before it once, with all rates in one array, and is split by pair afterwards,
+    so the join moves one row per date instead of one per date and pair.
+    """
+    days = rates.select("date_val", F.array(*pairs).alias("rates"))
+    before = days.select(F.col("date_val").alias("prev_date"), F.col("rates").alias("prev_rates"), F.date_add("date_val", 1).alias("date_val"))
+    by_pair = F.inline(F.arrays_zip(F.array(*map(F.lit, pairs)), "prev_rates", "rates")).alias("pair", "prev_rate", "rate")
+    return days.join(before, "date_val").select("prev_date", "date_val", by_pair).select(
+        "pair", "prev_date", "date_val", "prev_rate", "rate",
+        round_values(percent_change(F.col("prev_rate"), F.col("rate"), "null")).alias("prc_change"),
+    )

@@ -68,6 +68,13 @@ def document_date(filename) -> F.Column:
     return strict_date(F.regexp_extract(filename, _FILE_DATE, 1))
 
 
+def document_dates(raw: DataFrame) -> DataFrame:
+    """Raw rows holding a successful document of a calendar date: ``(date_val, last_modified, data)``."""
+    return raw.select(
+        document_date(F.col("filename")).alias("date_val"), "last_modified", "data"
+    ).where(F.col("date_val").isNotNull() & (json_success(F.col("data")) == F.lit(True)))
+
+
 def newest_documents(raw: DataFrame) -> DataFrame:
     """Per date, the newest successful raw document: ``(date_val, last_modified, data)``.
 
@@ -76,10 +83,7 @@ def newest_documents(raw: DataFrame) -> DataFrame:
     text. ``max_by`` is a partial aggregate, so a date with many documents is
     reduced map-side before the shuffle.
     """
-    candidates = raw.select(
-        document_date(F.col("filename")).alias("date_val"), "last_modified", "data"
-    ).where(F.col("date_val").isNotNull() & (json_success(F.col("data")) == F.lit(True)))
-    return candidates.groupBy("date_val").agg(
+    return document_dates(raw).groupBy("date_val").agg(
         F.max_by(
             F.struct("last_modified", "data"), F.struct("last_modified", "data")
         ).alias("doc")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.operators import models, quality, rates
-from fxloom.schemas import DEFAULT_RUN_TS, RATES, REPORT_PAIR
+from fxloom.schemas import DEFAULT_RUN_TS, PAIRS, RATES, REPORT_PAIR
 from fxloom.session import new_work_dir
 from fxloom.sources.sinks import materialize_table, materialize_view
 from fxloom.sources.tables import read_table
@@ -49,7 +49,7 @@ def daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_change_all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change of every pair; a zero previous rate gives NULL."""
-    return models.daily_change(rates.wide_to_long(_rates(spark, tables_dir)), keys=("pair",), on_zero="null")
+    return models.daily_change_of_pairs(_rates(spark, tables_dir), PAIRS)
 
 
 def weekly_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
