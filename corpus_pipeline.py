@@ -24,9 +24,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates; documents without id stay."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep exactly one row of each group of equal or similar texts, that of the smallest id; rows without text stay.
+
+    Rows are told apart by a key of their own, since ids may repeat or be missing.
+    """
+    keys = {"__row": F.monotonically_increasing_id(), "__text": F.xxhash64("text")}
+    rows = stored(docs.withColumns(keys), "corpus-rows")  # so that each row has the same key whenever it is read
+    groups = stored(near_duplicates(rows, "__row").select(F.col("doc_id").alias("__row"), "component_id"), "corpus-groups")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__text", "__row")
+    chosen = groups.join(rows.select("doc_id", "__text", "__row"), "__row").groupBy("component_id").agg(F.min(order)["__row"].alias("__row"))
+    # A group is named after its first row, so only rows that another one replaces need a look.
+    replaced = stored(chosen.where("__row != component_id"), "corpus-replaced")
+    copies = groups.where("__row != component_id").select("__row").join(replaced.select("__row"), "__row", "left_anti")
+    copies = copies.unionByName(replaced.select(F.col("component_id").alias("__row")))
+    return rows.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_passages, keep_one_of_each_group
 from fxloom.llm.components import components
 from fxloom.llm.decontamination import benchmark_copies, without_benchmark
 from fxloom.llm.fm_index import repeated_starts
@@ -83,6 +84,16 @@ def test_rows_there_twice_lose_their_windows_and_no_row_is_lost(docs):
     assert [(r.doc_id, r.text) for r in rows] == [(None, "one"), (7, ""), (7, "")]
 
 
+def test_one_row_of_each_group_stays_with_its_whole_text(spark):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(f"w{rng.randrange(900)}" for _ in range(60)) for _ in range(4))
+    rows = [(9, a), (9, a), (None, b), (None, b), (4, c), (3, c + " end"), (4, d), (None, d), (8, None), (8, "")]
+    table = spark.createDataFrame([(i, t, "x", None, None, "en", len(t or "")) for i, t in rows], SCHEMA)
+    kept = cut_repeated_passages(spark, keep_one_of_each_group(spark, table, ""), "")
+    assert kept.columns == table.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(9, a), (None, b), (3, c + " end"), (4, d), (8, None), (8, "")], key=str)
+
+
 def test_index_marks_exactly_the_repeated_windows():
     rng = np.random.default_rng(3)
     text = np.concatenate([rng.integers(1, 4, 400), [0]])
