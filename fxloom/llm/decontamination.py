@@ -4,7 +4,8 @@ For each benchmark item, every window of as many words is a possible copy. The f
 windows and items are compared through a multi-index: 64 bits are cut into 8 blocks, and an
 item is filed under every block value with at most two wrong bits. Fingerprints that differ in
 at most 23 bits must have such a block, so none within that radius is missed. Candidates are
-then verified by the exact similarity of their shingles, weighted by how often each occurs.
+then verified by the exact similarity of their shingles, weighted by how often each occurs. A
+document shorter than the item is compared as a whole.
 
 A window can only reach the similarity if most of its shingles occur in the benchmark at all.
 Others, nearly all of a corpus, need no fingerprint.
@@ -89,26 +90,33 @@ class _Benchmark:
         words = words_of(texts, lower=True)
         text = np.repeat(np.arange(len(words.counts)), words.counts)
         found = []
-        seeds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        seeds: dict[int, tuple[np.ndarray, ...]] = {}
         for size, items in self.items.items():
             k = min(self.k, size)
             if k not in seeds:
                 shingles = _shingles(words.hash, k)
-                seeds[k] = shingles, np.concatenate([[0], np.cumsum(self.known[shingles >> np.uint64(64 - self.bits)])])
-            shingles, count = seeds[k]
+                count = np.concatenate([[0], np.cumsum(self.known[shingles >> np.uint64(64 - self.bits)])])
+                whole = np.maximum(words.counts - k + 1, 0)
+                first = np.minimum(words.first[:-1], len(shingles))
+                seeds[k] = shingles, count, whole, count[first + whole] - count[first]
+            shingles, count, whole, known = seeds[k]
             n = size - k + 1
-            if len(shingles) < n or not count[-1]:
+            if not count[-1]:
                 continue
             start = np.flatnonzero((100 + percent) * (count[n:] - count[:-n]) >= 2 * percent * n)
-            start = start[text[start] == text[start + size - 1]]
-            for a in range(0, len(start), 4096):
-                at = start[a : a + 4096]
-                windows = shingles[at[:, None] + np.arange(n)]
-                for w, i in zip(*(x.tolist() for x in items.candidates(windows))):
-                    same = _common(np.sort(windows[w]), items.shingles[i])
-                    if 100 * same >= percent * (2 * n - same):
-                        row = int(text[at[w]])
-                        found.append((row, items.ids[i], int(at[w] - words.first[row]), size, same / (2 * n - same)))
+            spans = [(start[text[start] == text[start + size - 1]], size)]
+            short = np.flatnonzero((whole > 0) & (whole < n) & ((100 + percent) * known >= percent * (whole + n)))
+            spans += [(words.first[short[words.counts[short] == length]], length) for length in np.unique(words.counts[short]).tolist()]
+            for start, length in spans:
+                held = length - k + 1
+                for a in range(0, len(start), 4096):
+                    at = start[a : a + 4096]
+                    windows = shingles[at[:, None] + np.arange(held)]
+                    for w, i in zip(*(x.tolist() for x in items.candidates(windows))):
+                        same = _common(np.sort(windows[w]), items.shingles[i])
+                        if 100 * same >= percent * (held + n - same):
+                            row = int(text[at[w]])
+                            found.append((row, items.ids[i], int(at[w] - words.first[row]), length, same / (held + n - same)))
         found.sort(key=lambda x: (x[0], str(x[1]), x[2]))
         best: list[tuple] = []
         for x in found:
@@ -139,7 +147,7 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
     """Find windows of documents that copy a benchmark item.
 
     Returns ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity``; of overlapping
-    windows for one item only the best. The case of A-Z is ignored. Items of fewer than ``words`` words
+    windows for one item only the best. A document shorter than an item is one window. The case of A-Z is ignored. Items of fewer than ``words`` words
     must be copied whole. Null or empty texts and items match nothing. Large benchmarks are
     sent to the tasks in blocks, each compared with all documents.
     """

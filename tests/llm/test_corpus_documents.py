@@ -117,6 +117,16 @@ def test_benchmark_copies_are_found_and_clean_documents_stay(spark, docs, texts)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(texts) - {7}
 
 
+def test_documents_shorter_than_a_benchmark_item_are_compared_whole(spark):
+    item = [f"w{i}" for i in range(40)]
+    cuts = {1: item[:39], 2: item[5:], 3: item[:20] + item[21:], 4: item[:31], 5: item[:30], 6: item[:3], 7: []}
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in cuts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "w0 w1 w2 w3")], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.n_words, r.similarity) for r in benchmark_copies(table, benchmark).where("item_id = 1").collect()}
+    assert found == {1: (0, 39, 35 / 36), 2: (0, 35, 31 / 36), 3: (0, 39, 31 / 40), 4: (0, 31, 27 / 36)}
+    assert {r.doc_id for r in without_benchmark(table, benchmark.where("item_id = 1")).collect()} == {5, 6, 7}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(1)
     rows = []
