@@ -22,6 +22,8 @@ _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)",
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title".split())
 HIDDEN = set("head script style template title noscript datalist object iframe svg canvas audio video".split())
+#: Elements that can stand in the head; any other start tag, and any text, ends it.
+HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | set("html body article section nav aside header footer main address div form fieldset li dt dd tr td th thead tbody tfoot caption figcaption details summary hr legend option".split())
 #: Elements that the start of another one closes, and those that stop the search for them.
@@ -104,6 +106,8 @@ def visible_text(page: str | None) -> str:
             parent.parts += element.parts
 
     def add(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip(" \t\r\n\f"):
+            close()
         if text and stack[-1].shown:
             text = html.unescape(text)
             in_pre = any(e.tag == "pre" for e in stack)
@@ -122,6 +126,11 @@ def visible_text(page: str | None) -> str:
                     close()
                 close()
             continue
+        if stack[-1].tag == "head":
+            if tag in ("html", "head"):
+                continue
+            if tag not in HEAD:
+                close()
         if tag == "br":
             stack[-1].parts.append(("inline", "\n"))
         if tag in VOID:

@@ -46,6 +46,14 @@ def test_page_layout(spark):
     assert [r.text for r in page_texts(odd).orderBy("page_id").collect()] == ["", "", "plain", "<p", "deep"]
 
 
+def test_a_head_without_end_tag_ends_at_the_first_content():
+    head = "<html><head>\n<meta charset=utf-8><title>t</title> <style>p {}</style>\n"
+    assert visible_text(head + "<p>text<p>more") == "text\n\nmore"
+    assert visible_text(head + "plain <b>words</b>") == "plain words"
+    assert visible_text(head + "<noscript><p>no</p></noscript><template><p>no</p></template><br>yes") == "yes"
+    assert visible_text(head + "</head><body><p>text") == "text"
+
+
 def test_url_rules_and_model(spark):
     urls = ["HTTP://WWW.Example.com/en/x?q", "http://example.com/en/", "http://a.b.com/", "http://notexample.com/en/", None, "no url", "http://x.com"]
     urls += [f"http://good{i}.org/page/{i}" for i in range(40)] + [f"http://casino{i}.org/win/{i}" for i in range(40)]
