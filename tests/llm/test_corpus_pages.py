@@ -65,6 +65,15 @@ def test_url_rules_and_model(spark):
     assert [r.verdict for r in got[7:]] == ["allow"] * 40 + ["block"] * 40
 
 
+def test_few_rejected_urls_among_many_still_teach_the_model(spark):
+    good = spark.range(30_000).selectExpr("concat('http://good', id, '.org/page/', id % 97) as url", "1 as accepted")
+    bad = spark.createDataFrame([(f"http://casino{i}.net/win/", 0) for i in range(4)], "url string, accepted int")
+    pages = spark.createDataFrame([(1, "http://casino77.net/win/"), (2, "http://good77.org/page/5")], "page_id long, url string")
+    for rejected in (bad, bad.limit(1)):
+        got = judge_urls(pages, good.unionByName(rejected), []).orderBy("page_id").collect()
+        assert [r.verdict for r in got] == ["block", "allow"]
+
+
 def test_licence_notices(spark):
     texts = ["Some words.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "A licence to kill", None, "", "plain text about rivers and stones"]
     got = licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
