@@ -3,7 +3,7 @@
 A sparse multinomial logistic regression, trained on short notices and on ordinary
 paragraphs of the corpus, scores every paragraph by its words and word pairs. A paragraph for which no
 family reaches a limit, set on examples held out from training, is of no known licence. A prediction counts only if the paragraph also
-holds most of the word pairs of one of the family's templates. Scoring is plain DataFrame work.
+holds most of the word pairs of one of the family's templates, and the words that set the family apart. Scoring is plain DataFrame work.
 """
 
 from __future__ import annotations
@@ -30,6 +30,22 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, version 2",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, version 3",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, version 2.1",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, version 3",
+    ],
     "BSD": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -38,11 +54,27 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
 }
+#: What sets a family apart from related ones, in lower case; a notice without it is not of the family.
+SIGNS = {
+    "Apache-2.0": r"apache\W+license\W+(version\W+)?2(\.0)?\b(?!\.\d)",
+    "GPL-3.0": r"gnu\W+general\W+public\W+license\b.*\bversion\W+3\b(?!\.[1-9])",
+    "GPL-2.0": r"gnu\W+general\W+public\W+license\b.*\bversion\W+2\b(?!\.[1-9])",
+    "LGPL-3.0": r"gnu\W+lesser\W+general\W+public\W+license\b.*\bversion\W+3\b(?!\.[1-9])",
+    "LGPL-2.1": r"gnu\W+lesser\W+general\W+public\W+license\b.*\bversion\W+2\.1\b",
+    "AGPL-3.0": r"gnu\W+affero\W+general\W+public\W+license\b.*\bversion\W+3\b(?!\.[1-9])",
+    "CC-BY-NC-4.0": r"\bby-nc\W+4\.0|attribution\W+non-?commercial\W+4\.0",
+    "CC-BY-SA-4.0": r"\bby-sa\W+4\.0|attribution\W+share-?alike\W+4\.0",
+    "CC-BY-4.0": r"\bby\W+4\.0|attribution\W+4\.0",
+}
 #: Each template holds one of these, so a paragraph without them can't be confirmed.
 MARKS = "licen[sc]e|permission|redistribut"
 #: Part of a template's n-grams that must be there.
@@ -58,7 +90,7 @@ def _grams(text: Column) -> Column:
 
 
 def _templates(spark) -> DataFrame:
-    return spark.createDataFrame([(family, text) for family, texts in TEMPLATES.items() for text in texts], "family string, template string")
+    return spark.createDataFrame([(family, text, SIGNS.get(family, "")) for family, texts in TEMPLATES.items() for text in texts], "family string, template string, sign string")
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
@@ -128,10 +160,10 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = _paragraphs(docs.where(F.lower("text").rlike(MARKS))).where(F.lower("text").rlike(MARKS))
     # Notices are the same in many documents: each different paragraph is judged once.
     different = marked.select("text").distinct().withColumn("grams", _grams(F.col("text")))
-    templates = _templates(docs.sparkSession).select("family", _grams(F.col("template")).alias("wanted"))
+    templates = _templates(docs.sparkSession).select("family", "sign", _grams(F.col("template")).alias("wanted"))
     judged = (
         _scores(different, weights).where(F.col("score") >= limit).withColumn("probability", 1 / (1 + F.exp(-F.col("score")))).join(different, "text").join(F.broadcast(templates), "family")
-        .withColumn("overlap", F.size(F.array_intersect("grams", "wanted")) / F.size("wanted")).where(F.col("overlap") >= CONFIRMED)
+        .withColumn("overlap", F.size(F.array_intersect("grams", "wanted")) / F.size("wanted")).where((F.col("overlap") >= CONFIRMED) & F.expr("lower(text) rlike sign"))
         .groupBy("text").agg(F.max(F.struct("overlap", "probability", "family")).alias("best"))
     )
     return marked.join(judged, "text", "left").select(

@@ -109,5 +109,19 @@ def test_licence_notices_in_long_and_odd_texts(spark):
     assert got == {(0, 1, "CC-BY-4.0"), (1, 0, "CC-BY-NC-4.0"), (2, 0, "CC-BY-NC-4.0"), (3, 0, "unknown")}
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    cc = "This work is licensed under a Creative Commons {} International License."
+    notices = {
+        gnu.format("", 3): "GPL-3.0", gnu.format("", 2): "GPL-2.0", gnu.format("", 1): "unknown",
+        gnu.format("Lesser ", 3): "LGPL-3.0", gnu.format("Lesser ", "2.1"): "LGPL-2.1", gnu.format("Affero ", 3): "AGPL-3.0",
+        cc.format("Attribution 4.0"): "CC-BY-4.0", cc.format("Attribution-ShareAlike 4.0"): "CC-BY-SA-4.0",
+        cc.format("Attribution-NonCommercial 4.0"): "CC-BY-NC-4.0", cc.format("Attribution-NoDerivatives 4.0"): "unknown",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Licensed under the Apache License, Version 1.1.": "unknown",
+    }
+    got = licence_notices(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert dict(zip(notices, (r.family for r in got))) == notices
+
+
 def test_licence_notices_of_an_empty_table(spark):
     assert licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
