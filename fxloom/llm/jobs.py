@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.llm.decontamination import benchmark_copies
+from fxloom.llm.filter_audit import filter_audit, text_failures
 from fxloom.llm.html_text import page_texts
 from fxloom.llm.licences import licence_notices
 from fxloom.llm.near_dedup import near_duplicates
 from fxloom.llm.nearest import nearest
 from fxloom.llm.packing import pack, word_vocabulary
 from fxloom.llm.quality import fit, scored
+from fxloom.llm.sharding import interleaved
 from fxloom.llm.substring_dedup import repeated_passages
 from fxloom.llm.url_filter import judge_urls
 
@@ -77,3 +79,24 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path, rule and verdict. URLs with unwanted words teach the model what to reject."""
     pages = _table(spark, tables_dir, "pages")
     return judge_urls(pages, pages.select("url", (~F.lower("url").rlike(UNWANTED)).cast("int").alias("accepted")), URL_RULES)
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal row counts and like mixture, with size and checksum of their texts."""
+    text = F.coalesce("text", F.lit(""))
+    return interleaved(_table(spark, tables_dir, "documents"), 24).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order, with the good and toxic documents among it."""
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failures = text_failures(_table(spark, tables_dir, "documents")).join(labels, "doc_id", "left")
+    return filter_audit(failures.withColumn("part", F.coalesce("source", F.lit(""))), "ABCDE", "part", ("good", "toxic"))
