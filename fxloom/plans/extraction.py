@@ -339,8 +339,9 @@ def extract_cycle_once_all_processes(
 
 
 def _content(table: DataFrame, *columns: str) -> tuple:
-    """Equal for tables that hold the same rows in ``columns``, in any order."""
-    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
+    """Equal for tables that hold the same distinct values of ``columns``."""
+    values = table.select(*columns).distinct()
+    return tuple(values.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
 
 
 def extract_retry_rounds(
@@ -349,9 +350,10 @@ def extract_retry_rounds(
     run_ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Daily passes until no flagship request is pending, each fed the tables the
-    previous one wrote. Stops early only when a pass leaves every status in the ledger and the
-    requests as it was: recorded answers never change, so no later pass would differ.
-    Returns one summary row per pass."""
+    previous one wrote. Stops early only when a pass leaves every request's status and the statuses of
+    every process and date in the ledger as they were: recorded answers never change, so no later pass would
+    differ. How often a status is stored doesn't count, since a date without a usable status gets
+    one more ledger row on every pass. Returns one summary row per pass."""
     requests, ledger, responses = _tables(spark, tables_dir)
     root = new_work_dir(spark, "extract_retry_rounds")
     fetch = _replay(responses)
@@ -374,7 +376,7 @@ def extract_retry_rounds(
         summaries.append(summary)
         requests = result.requests.select(*[f.name for f in REQUESTS.fields])
         ledger = result.ledger.select(*[f.name for f in LEDGER.fields])
-        statuses = (_content(requests, "id", "status"), _content(ledger, "request_id", "extract_date", "status"))
+        statuses = (_content(requests, "id", "status"), _content(ledger, "process_name", "extract_date", "status"))
         if summary["still_pending"] == 0 or statuses == previous:
             break
         previous = statuses

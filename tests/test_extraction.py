@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxloom.operators import extraction as ex
 from fxloom.operators import requests as rq
-from fxloom.plans.extraction import _write_by_date, continue_workflow, read_payloads, run_script_pass, run_workflow_pass
+from fxloom.plans.extraction import _write_by_date, continue_workflow, extract_retry_rounds, read_payloads, run_script_pass, run_workflow_pass
 from fxloom.schemas import FLAGSHIP_PROCESS, LEDGER, REQUESTS, RESPONSES
 
 RUN_TS = datetime(2026, 3, 1, 6, 0)
@@ -204,3 +204,15 @@ def test_live_fetch_runs_on_executors_and_keeps_failures(spark):
     dates = spark.createDataFrame([(date(2025, 7, d),) for d in range(1, 7)], "date date")
     got = {r.date.day: (r.http_status, r.body is not None) for r in ex.live_answers(dates, fetcher, 3).collect()}
     assert got == {1: (200, True), 2: (None, False), 3: (200, True), 4: (None, False), 5: (200, True), 6: (None, False)}
+
+
+def test_retry_rounds_end_although_a_date_has_no_usable_status(spark, tables, tmp_path):
+    """Every pass adds a ledger row for a date whose rows, stored by an earlier request, say NULL or 'Untracked'; a failing request stays pending."""
+    requests, ledger, responses = tables
+    unclear = [(99, FLAGSHIP_PROCESS, D4, None, 1, TS_REQ, None), (99, FLAGSHIP_PROCESS, D4, "Untracked", 1, TS_REQ, None)]
+    requests.write.parquet(f"{tmp_path}/fx_requests.parquet")
+    ledger.unionByName(spark.createDataFrame(unclear, LEDGER)).write.parquet(f"{tmp_path}/fx_extracted_dates.parquet")
+    responses.write.parquet(f"{tmp_path}/fx_api_responses.parquet")
+    rounds = extract_retry_rounds(spark, str(tmp_path), RUN_TS).orderBy("round").collect()
+    assert [(r.round, r.still_pending) for r in rounds] == [(1, 1), (2, 1)]
+    assert rounds[1].items > 2
