@@ -94,31 +94,6 @@ def run_workflow_pass(
     return PassResult(finished, answers, new_ledger, new_requests)
 
 
-def continue_workflow(
-    spark: SparkSession,
-    requests: DataFrame,
-    ledger: DataFrame,
-    fetch: FetchStep,
-    state_dir: str,
-    run_ts: datetime,
-    process_name: str | None = FLAGSHIP_PROCESS,
-) -> PassResult | None:
-    """The next scheduled workflow pass, going on from what earlier passes stored in ``state_dir``.
-
-    The first pass starts from the given tables. Later ones take the stored ledger and the
-    stored requests, plus the given requests whose id is new. If a pass stopped after it wrote
-    the ledger, its requests are still pending, but their completed dates are not fetched
-    again. A later payload of a date replaces the earlier one.
-    """
-    stored_ledger = VersionedTable(spark, f"{state_dir}/ledger").read()
-    stored_requests = VersionedTable(spark, f"{state_dir}/requests").read()
-    if stored_requests is not None:
-        requests = stored_requests.unionByName(requests.join(stored_requests.select("id"), "id", "left_anti"))
-    return run_workflow_pass(
-        spark, requests, ledger if stored_ledger is None else stored_ledger, fetch, state_dir, run_ts, process_name
-    )
-
-
 def run_script_pass(
     spark: SparkSession,
     requests: DataFrame,

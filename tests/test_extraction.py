@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxloom.operators import extraction as ex
 from fxloom.operators import requests as rq
-from fxloom.plans.extraction import _write_by_date, continue_workflow, extract_retry_rounds, read_payloads, run_script_pass, run_workflow_pass
+from fxloom.plans.extraction import _write_by_date, extract_retry_rounds, read_payloads, run_script_pass, run_workflow_pass
 from fxloom.schemas import FLAGSHIP_PROCESS, LEDGER, REQUESTS, RESPONSES
 
 RUN_TS = datetime(2026, 3, 1, 6, 0)
@@ -112,21 +112,6 @@ def test_second_script_pass_never_refetches_completed_dates(spark, tables, tmp_p
     assert {r.id: r.status for r in second.requests.collect()}[3] == "Failed: 1"
 
 
-def test_scheduled_passes_go_on_from_the_stored_state(spark, tables, tmp_path):
-    requests, ledger, responses = tables
-    state = tmp_path / "state"
-    continue_workflow(spark, requests, ledger, _fetch(responses, []), str(state), RUN_TS)
-    (state / "requests").rename(tmp_path / "lost")  # as if the pass had stopped after the ledger
-    calls = []
-    continue_workflow(spark, requests, ledger, _fetch(responses, calls), str(state), RUN_TS)
-    assert D3 not in {r.date for r in calls[0].collect()}
-    new = spark.createDataFrame([(6, FLAGSHIP_PROCESS, "Requested", _info(D3), TS_REQ, None)], REQUESTS)
-    third = continue_workflow(spark, requests.union(new), ledger, _fetch(responses, []), str(state), RUN_TS)
-    verdicts = {r.id: r.status for r in third.requests.collect()}
-    assert verdicts[2] == "Completed" and verdicts[3] == "Failed" and verdicts[6] == "Completed"
-    assert len(verdicts) == third.requests.count() == 6
-
-
 def test_no_successful_date_gives_no_payloads(spark, tables, tmp_path):
     none = ex.payload_records(ex.classify_answers(tables[2].where("http_status = 500").withColumnRenamed("request_date", "date")))
     _write_by_date(none.select("date", "payload"), str(tmp_path / "payloads"), "text")
