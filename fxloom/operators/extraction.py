@@ -135,33 +135,50 @@ def recorded_answers(dates: DataFrame, responses: DataFrame) -> DataFrame:
 Fetcher = Callable[[str], tuple[int | None, str | None]]
 
 
-def live_answers(dates: DataFrame, fetcher: Fetcher, partitions: int, pause_seconds: float = 0.0) -> DataFrame:
+def live_answers(dates: DataFrame, fetcher: Fetcher, partitions: int, answers_dir: str, pause_seconds: float = 0.0) -> DataFrame:
     """Fetch each date with ``fetcher(yyyy-mm-dd) -> (http_status, body)`` on the executors.
 
     ``partitions`` bounds how many calls run at once (one stream of calls per
     task) and ``pause_seconds`` spaces the calls of one stream. The fetcher owns
     the service address and access key, so neither enters a column or a log.
-    A fetch that raises gives NULL status and body. Store the result before
-    using it twice: Spark may recompute a partition, and each recomputation calls
-    the service again.
+    A fetch that raises gives NULL status and body.
+
+    Every answer is kept in ``answers_dir``, a folder that all executors share, as soon as it arrives. A task that runs
+    again after a failure takes the dates it has from there and calls the service for the others only. Use a
+    new folder for each run, since kept answers are never asked for again.
     """
 
     def fetch_batches(batches):
+        import json
         import time
+        import uuid
+
+        from pyarrow import fs
+
+        files, root = fs.FileSystem.from_uri(answers_dir if "://" in answers_dir else f"file://{answers_dir.removeprefix('file:')}")
+        files.create_dir(root, recursive=True)
+
+        def answer(day: str) -> list:
+            kept = f"{root}/{day}.json"
+            if files.get_file_info(kept).type == fs.FileType.File:
+                with files.open_input_stream(kept) as stream:
+                    return json.loads(stream.read())
+            try:
+                found = list(fetcher(day))
+            except Exception:
+                found = [None, None]
+            aside = f"{root}/{uuid.uuid4().hex}.tmp"
+            with files.open_output_stream(aside) as stream:
+                stream.write(json.dumps(found).encode())
+            files.move(aside, kept)
+            if pause_seconds:
+                time.sleep(pause_seconds)
+            return found
 
         for pdf in batches:
-            status, body = [], []
-            for d in pdf["date"]:
-                try:
-                    s, b = fetcher(d.isoformat())
-                except Exception:
-                    s, b = None, None
-                status.append(s)
-                body.append(b)
-                if pause_seconds:
-                    time.sleep(pause_seconds)
+            found = [answer(d.isoformat()) for d in pdf["date"]]
             yield pd.DataFrame(
-                {"date": pdf["date"], "http_status": pd.array(status, dtype="Int32"), "body": body}
+                {"date": pdf["date"], "http_status": pd.array([s for s, _ in found], dtype="Int32"), "body": [b for _, b in found]}
             )
 
     return dates.repartition(partitions, "date").mapInPandas(

@@ -5,10 +5,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from fxloom.operators import raw, rates
-from fxloom.plans.raw_documents import load_raw_once
-from fxloom.sources.files import scan_json_files, unreadable_files
-from fxloom.streaming.ingest import ingest_documents
+from fxloom.operators import models, rates, raw
+from fxloom.plans import history
+from fxloom.plans.raw_documents import load_raw_once, purge_loads, take_over_raw
+from fxloom.sources.files import UNREADABLE_SCHEMA, archive_ingested, scan_json_files, unreadable_files
+from fxloom.sources.store import Store
+from fxloom.sources.tables import read_table
+from fxloom.streaming.ingest import ingest_documents, merge_rates
 
 GOOD = '{"success": true, "quotes": {"USDMXN": 18.5, "USDEUR": "0.9"}}'
 
@@ -70,17 +73,31 @@ def test_unreadable_files_are_reported_with_their_problem(spark, tmp_path):
 
 
 def test_load_once_appends_new_and_rewritten_files_only(spark, tmp_path):
-    root = _landing(tmp_path)
-    raw_path = str(tmp_path / "raw")
-    empty = spark.createDataFrame([], "filename string, last_modified timestamp_ntz, data string")
-    first = load_raw_once(spark, root, empty, raw_path)
-    assert first.count() == 3  # the truncated document is not loaded
-    table = spark.read.parquet(raw_path).select("filename", "last_modified", "data")
-    assert load_raw_once(spark, root, table, raw_path).count() == 0
+    root, store = _landing(tmp_path), Store(spark, str(tmp_path / "state"))
+
+    def load():
+        return load_raw_once(store, scan_json_files(spark, root), unreadable_files(spark, root))
+
+    assert load().count() == 3  # the truncated document is not loaded
+    assert {r.filename for r in store.read("unreadable").collect()} == {"usd-history/2026-01-03.json", "usd-history/2026-01-04.json"}
+    assert load().count() == 0
     _put(root, "usd-history/2026-01-01.json", _doc(19.0), datetime(2026, 3, 2))
-    table = spark.read.parquet(raw_path).select("filename", "last_modified", "data")
-    again = load_raw_once(spark, root, table, raw_path).collect()
-    assert [(r.filename, r.data) for r in again] == [("usd-history/2026-01-01.json", _doc(19.0))]
+    assert [(r.filename, r.data) for r in load().collect()] == [("usd-history/2026-01-01.json", _doc(19.0))]
+
+
+def test_purged_documents_are_kept_apart_and_never_loaded_again(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "state"))
+    t = datetime(2026, 3, 1)
+    old = [("p/2026-01-01.json", t, GOOD), ("p/2026-01-02.json", t, None), ("p/2026-01-03.json", t, '{"success": false}')]
+    take_over_raw(store, spark.createDataFrame(old, "filename string, last_modified timestamp_ntz, data string"))
+    landed = [("p/2026-01-01.json", t, GOOD, True), ("p/2026-01-03.json", t, '{"success": false}', True), ("p/2026-01-04.json", t, '{"success": false}', True)]
+    documents = spark.createDataFrame(landed, "filename string, last_modified timestamp_ntz, text string, valid boolean")
+    nothing = spark.createDataFrame([], UNREADABLE_SCHEMA)
+    assert [r.filename for r in load_raw_once(store, documents, nothing).collect()] == ["p/2026-01-04.json"]
+    purge_loads(store)
+    assert sorted(r.filename for r in store.read("raw").collect()) == ["p/2026-01-01.json", "p/2026-01-02.json"]
+    assert sorted(r.filename for r in store.read("rejected").collect()) == ["p/2026-01-03.json", "p/2026-01-04.json"]
+    assert load_raw_once(store, documents, nothing).count() == 0
 
 
 def test_purge_verdicts(spark):
@@ -125,6 +142,65 @@ def test_stream_ingests_each_path_once(spark, tmp_path):
     got = {r.filename: r.text for r in ingest_documents(spark, root, sink, checkpoint, archive).collect()}
     assert got == {"usd-history/2026-01-01.json": _doc(1.0), "usd-history/2026-01-03.json": _doc(4.0)}
     assert ingest_documents(spark, root, sink, checkpoint, archive).count() == 2
+    # Only rewrites of names seen before are left; the ingested versions are in the archive.
+    left = {p.name: p.read_text() for p in (tmp_path / "landing").rglob("*.json")}
+    assert left == {"2026-01-01.json": _doc(2.0), "2026-01-02.json": _doc(3.0)}
+    kept = {p.name: p.read_text() for p in (tmp_path / "archive").rglob("*.json")}
+    assert kept == {"2026-01-01.json": _doc(1.0), "2026-01-02.json": "", "2026-01-03.json": _doc(4.0)}
+
+
+def test_a_stopped_archive_move_is_completed_later(spark, tmp_path):
+    root, checkpoint, archive = (str(tmp_path / n) for n in ("landing", "cp", "archive"))
+    for day in (1, 2, 3):
+        _put(root, f"usd-history/2026-01-0{day}.json", _doc(day), datetime(2026, 3, 1))
+    assert archive_ingested(spark, root, checkpoint, archive) == 0  # nothing was ingested yet
+    ingest_documents(spark, root, str(tmp_path / "docs"), checkpoint)
+    os.makedirs(f"{archive}/usd-history")
+    os.rename(f"{root}/usd-history/2026-01-02.json", f"{archive}/usd-history/2026-01-02.json")  # as far as the move got
+    _put(root, "usd-history/2026-01-04.json", _doc(4), datetime(2026, 3, 1))
+    assert archive_ingested(spark, root, checkpoint, archive) == 2
+    assert [p.name for p in (tmp_path / "landing").rglob("*.json")] == ["2026-01-04.json"]
+
+
+def test_rate_batches_replace_ignore_and_add_days(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "state"))
+    t1, t2, t3 = datetime(2026, 3, 1), datetime(2026, 3, 2), datetime(2026, 3, 3)
+
+    def merge(batch_id, *docs):
+        merge_rates(store, spark.createDataFrame(list(docs), "filename string, last_modified timestamp_ntz, data string"), batch_id)
+        return {str(r.date_val): r.rate for r in store.read("rates").collect()}
+
+    first = merge(0, ("p/2026-01-01.json", t2, _doc(1.0)), ("p/2026-01-02.json", t2, _doc(2.0)), ("p/2026-02-01.json", t2, _doc(3.0)))
+    assert first == {"2026-01-01": 1.0, "2026-01-02": 2.0, "2026-02-01": 3.0}
+    files = set(store.read("rates", ["2026-02"]).inputFiles())
+    second = merge(1, ("q/2026-01-01.json", t3, _doc(10.0)), ("q/2026-01-02.json", t1, _doc(20.0)), ("q/2026-03-01.json", t1, _doc(4.0)))
+    assert second == {"2026-01-01": 10.0, "2026-01-02": 2.0, "2026-02-01": 3.0, "2026-03-01": 4.0}
+    assert set(store.read("rates", ["2026-02"]).inputFiles()) == files
+    assert merge(1, ("q/2026-01-01.json", datetime(2027, 1, 1), _doc(99.0))) == second  # the batch again after a restart
+
+
+def test_history_refresh_equals_a_full_build_and_reads_only_months_around_changes(spark, small_dir, tmp_path):
+    store, run_ts = Store(spark, str(tmp_path / "state")), datetime(2027, 1, 2, 6)
+    rates_df, raw_df = read_table(spark, small_dir, "fx_rates"), read_table(spark, small_dir, "fx_raw")
+    history.take_over_rates(store, rates_df)
+    take_over_raw(store, raw_df)
+    nothing = spark.createDataFrame([], UNREADABLE_SCHEMA)
+
+    def refresh(*landed):
+        documents = spark.createDataFrame(list(landed), "filename string, last_modified timestamp_ntz, text string, valid boolean")
+        return sorted(map(tuple, history.refresh_history(store, documents, nothing, run_ts).collect()), key=str)
+
+    def full(raw_rows):
+        days = history.upsert_days(rates_df, rates.raw_to_long(raw_rows))
+        weekly = models.weekly_comparison(rates.pair_series(days, "usdmxn"), run_ts, keys=(), on_zero="error")
+        return sorted(map(tuple, models.weekly_report(weekly).collect()), key=str)
+
+    assert refresh() == full(raw_df)
+    new = [("p/2026-06-10.json", datetime(2027, 1, 1), _doc(17.5)), ("p/2026-06-11.json", datetime(2027, 1, 1), '{"success": false}')]
+    before = set(store.read("rates").inputFiles())
+    want = full(raw_df.union(spark.createDataFrame(new, raw_df.schema)))
+    assert refresh(*[(*row, True) for row in new]) == want == refresh(*[(*row, True) for row in new])
+    assert {f.split("month=")[1][:7] for f in set(store.read("rates").inputFiles()) - before} == {"2026-06"}
 
 
 def test_later_landing_replaces_a_dates_payload(spark, tmp_path):

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from fxloom.operators import extraction as ex
@@ -179,7 +180,7 @@ def test_expand_copies_is_exact_across_chunks(spark):
     assert out.columns == ["k"]
 
 
-def test_live_fetch_runs_on_executors_and_keeps_failures(spark):
+def test_live_fetch_runs_on_executors_and_keeps_failures(spark, tmp_path):
     # A made-up stand-in for the rate service: odd days answer, even days raise.
     def fetcher(day):
         if int(day[-2:]) % 2 == 0:
@@ -187,10 +188,30 @@ def test_live_fetch_runs_on_executors_and_keeps_failures(spark):
         return 200, '{"success": true, "date": "%s"}' % day
 
     dates = spark.createDataFrame([(date(2025, 7, d),) for d in range(1, 7)], "date date")
-    got = {r.date.day: (r.http_status, r.body is not None) for r in ex.live_answers(dates, fetcher, 3).collect()}
+    got = {r.date.day: (r.http_status, r.body is not None) for r in ex.live_answers(dates, fetcher, 3, str(tmp_path)).collect()}
     assert got == {1: (200, True), 2: (None, False), 3: (200, True), 4: (None, False), 5: (200, True), 6: (None, False)}
 
 
+def test_a_fetch_that_runs_again_calls_only_for_missing_dates(spark, tmp_path):
+    # A made-up service that notes its calls in a file and takes the task down until it is mended.
+    calls, mended = tmp_path / "calls", tmp_path / "mended"
+
+    def fetcher(day):
+        if day == "2025-07-04" and not mended.exists():
+            raise SystemExit
+        with calls.open("a") as notes:
+            notes.write(f"{day}\n")
+        return 200, day
+
+    dates = spark.createDataFrame([(date(2025, 7, d),) for d in range(1, 7)], "date date").coalesce(1)
+    answers = ex.live_answers(dates, fetcher, 1, f"{tmp_path}/answers")
+    with pytest.raises(PythonException):
+        answers.collect()
+    mended.touch()
+    assert {r.body for r in answers.collect()} == {f"2025-07-0{d}" for d in range(1, 7)}
+    assert sorted(calls.read_text().split()) == [f"2025-07-0{d}" for d in range(1, 7)]
+
+
 def test_retry_rounds_end_although_a_date_has_no_usable_status(spark, tables, tmp_path):
     """Every pass adds a ledger row for a date whose rows, stored by an earlier request, say NULL or 'Untracked'; a failing request stays pending."""
     requests, ledger, responses = tables
