@@ -204,11 +204,11 @@ def test_a_fetch_that_runs_again_calls_only_for_missing_dates(spark, tmp_path):
         return 200, day
 
     dates = spark.createDataFrame([(date(2025, 7, d),) for d in range(1, 7)], "date date").coalesce(1)
-    answers = ex.live_answers(dates, fetcher, 1, f"{tmp_path}/answers")
+    fetch = lambda: ex.live_answers(dates, fetcher, 1, f"{tmp_path}/answers").collect()
     with pytest.raises(PythonException):
-        answers.collect()
+        fetch()
     mended.touch()
-    assert {r.body for r in answers.collect()} == {f"2025-07-0{d}" for d in range(1, 7)}
+    assert {r.body for r in fetch()} == {f"2025-07-0{d}" for d in range(1, 7)}
     assert sorted(calls.read_text().split()) == [f"2025-07-0{d}" for d in range(1, 7)]
 
 
