@@ -53,10 +53,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return repeated_passages(_table(spark, tables_dir, "documents"))[0]
 
 
-def judged_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """``documents`` with their quality score, learned from the labels: good ones are of quality and not toxic."""
+def judged_documents(spark: SparkSession, documents: DataFrame, tables_dir: str, score: str = "quality_score") -> DataFrame:
+    """``documents`` with their quality as column ``score``, learned from the labels: good ones are of quality and not toxic."""
     labels = _table(spark, tables_dir, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
-    return scored(documents, fit(documents, labels))
+    return scored(documents, fit(documents, labels), score=score)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Quality classifier by co-training two views: a document's text and its page metadata.
 
-Each view has a logistic regression of its own. In each round, both are fitted to the known
-labels, and the unlabelled documents of which one view is sure become training rows for the
-other. At the end, held-out labels calibrate the two views together, and all documents are
-scored.
+Each view has a logistic regression of its own. In each round, both score every unlabelled document,
+and those of which one view is sure teach the other: each of their features gets a vote for good or
+for poor. The votes are added up in Spark, so that only two numbers for each feature
+reach the next fit, however many documents there are. At the end, held-out labels calibrate the two views together, and all
+documents are scored.
 
-Fitting uses a bounded sample of labelled and of unlabelled documents; scoring covers all.
+Fitting uses a bounded sample of the labelled documents and all others.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from fxloom.llm.storage import stored
 from fxloom.llm.text import PUNCTUATION, mix, row_steps, shingle_sets, words_of
 
 #: Hashed words, then binned measures of the text.
@@ -68,12 +70,19 @@ def _probability(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def _fit(rows: _Rows, good: np.ndarray, use: np.ndarray, size: int, steps: int = 150) -> np.ndarray:
-    """Logistic regression over the features that differ clearly between the classes; the last weight is the bias."""
+def _fit(rows: _Rows, good: np.ndarray, use: np.ndarray, size: int, votes: np.ndarray, steps: int = 150) -> np.ndarray:
+    """Logistic regression over the features that differ clearly between the classes; the last weight is the bias.
+
+    ``votes`` holds how many confident documents of each class (poor, good) have each feature, and at the end
+    how many there are. Such a document counts as one example for each of its features, all of them together as one row; all
+    documents together weigh no more than the labelled rows.
+    """
     mine = use[rows.row]
     row, place = rows.row[mine], rows.place[mine]
     n1, n0 = max(1, (use & (good == 1)).sum()), max(1, (use & (good == 0)).sum())
-    seen1, seen0 = np.bincount(place, good[row] == 1, size), np.bincount(place, good[row] == 0, size)
+    votes = votes * min(1, (n1 + n0) / max(votes[:, -1].sum(), 1))
+    seen1, seen0 = np.bincount(place, good[row] == 1, size) + votes[1, :-1], np.bincount(place, good[row] == 0, size) + votes[0, :-1]
+    n1, n0 = n1 + votes[1, -1], n0 + votes[0, -1]
     both = (seen1 + seen0) / (n1 + n0)
     gap = np.abs(seen1 / n1 - seen0 / n0) / np.sqrt(np.maximum(both * (1 - both), 1e-9) * (1 / n1 + 1 / n0))
     chosen = np.flatnonzero((gap > 3.5) & (seen1 + seen0 >= 3))
@@ -81,12 +90,14 @@ def _fit(rows: _Rows, good: np.ndarray, use: np.ndarray, size: int, steps: int =
     place_of[chosen] = np.arange(len(chosen))
     kept = place_of[place] >= 0
     row, place = row[kept], place_of[place[kept]]
+    poor, fine = votes[:, chosen] * votes[:, -1].sum() / max(votes[:, chosen].sum(), 1)
     w, bias = np.zeros(len(chosen)), np.log(n1 / n0)
     first, second, beta = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1), (0.9, 0.99)
     for step in range(1, steps + 1):
         p = _probability(np.bincount(row, w[place], rows.n) + bias)
         miss = np.where(use, p - good, 0) / (n1 + n0)
-        slope = np.append(np.bincount(place, miss[row], len(chosen)) + 2e-4 * w, miss.sum())
+        voted = ((poor + fine) * _probability(w + np.log(n1 / n0)) - fine) / (n1 + n0)
+        slope = np.append(np.bincount(place, miss[row], len(chosen)) + voted + 2e-4 * w, miss.sum())
         first, second = beta[0] * first + (1 - beta[0]) * slope, beta[1] * second + (1 - beta[1]) * slope**2
         move = 0.1 * first / (1 - beta[0] ** step) / (np.sqrt(second / (1 - beta[1] ** step)) + 1e-9)
         w, bias = w - move[:-1], bias - move[-1]
@@ -95,6 +106,38 @@ def _fit(rows: _Rows, good: np.ndarray, use: np.ndarray, size: int, steps: int =
     return weights
 
 
+def _voting(weights: list[np.ndarray]):
+    """For stored features: how often a view is sure of a document, and its features for the other view (``view``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        votes = [np.zeros((2, len(w)), np.int64) for w in weights]
+        for batch in batches:
+            places = [np.asarray(batch.column(i).flatten()) for i in (0, 1)]
+            rows = [np.repeat(np.arange(batch.num_rows), np.asarray(pc.list_value_length(batch.column(i)))) for i in (0, 1)]
+            for i, w in enumerate(weights):
+                p = _probability(np.bincount(rows[i], w[places[i]], batch.num_rows) + w[-1])
+                for kind, sure in enumerate((p < 1 - SURE, p > SURE)):
+                    other = votes[1 - i][kind]
+                    other[:-1] += np.bincount(places[1 - i][sure[rows[1 - i]]], minlength=len(other) - 1)
+                    other[-1] += sure.sum()
+        for view, (poor, good) in enumerate(votes):
+            place = np.flatnonzero(poor + good)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), view, np.int32)), pa.array(place), pa.array(poor[place]), pa.array(good[place])], ["view", "place", "poor", "good"])
+
+    return run
+
+
+def _votes(features: DataFrame, weights: list[np.ndarray]) -> list[np.ndarray]:
+    """The votes of all confident documents for each view: at most two numbers for each feature, whatever their number."""
+    cast = features.mapInArrow(_voting(weights), "view int, place long, poor long, good long")
+    table = cast.groupBy("view", "place").agg(F.sum("poor").alias("poor"), F.sum("good").alias("good")).toArrow()
+    votes = [np.zeros((2, len(w))) for w in weights]
+    view, place = np.asarray(table["view"]), np.asarray(table["place"])
+    for i, v in enumerate(votes):
+        v[:, place[view == i]] = np.asarray(table["poor"])[view == i], np.asarray(table["good"])[view == i]
+    return votes
+
+
 def _calibrate(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
     """Weights and bias that turn the views' scores into one log-odds, by Newton steps."""
     x = np.column_stack([scores, np.ones(len(good))])
@@ -114,49 +157,44 @@ def _page_view(docs: DataFrame, columns: list[str], length_col: str | None):
     return F.array(*single, F.pmod(F.xxhash64(*held[: len(columns)]), F.lit(PAGE_FEATURES)).cast("int")) if held else F.array().cast("array<int>")
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang"), length_col: str | None = "n_chars", max_labelled: int = 12_000, max_unlabelled: int = 6_000) -> dict:
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang"), length_col: str | None = "n_chars", max_labelled: int = 12_000) -> dict:
     """Fit both views. ``labels`` has ``id_col`` and ``good`` (1 or 0).
 
-    At most about ``max_labelled`` labelled and ``max_unlabelled`` other documents, chosen by a hash of
-    their id, are used. With labels of one kind only, the model returns their share.
+    At most about ``max_labelled`` labelled documents, chosen by a hash of their id, are used, and all
+    documents without a label. With labels of one kind only, the model returns their share.
     """
     known = labels.where("good is not null").groupBy(F.col(id_col).alias("id")).agg(F.min("good").cast("int").alias("good"))
-    total, all_docs = known.count(), docs.count()
     lot = F.pmod(F.xxhash64(F.col("id"), F.lit(7)), F.lit(1_000_000)) / 1_000_000
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _page_view(docs, list(page_cols), length_col).alias("page"))
-    rows = rows.where(lot < max(max_labelled / max(total, 1), max_unlabelled / max(all_docs, 1)))
-    rows = rows.join(F.broadcast(known.where(lot < max_labelled / max(total, 1))), "id", "left")
-    rows = rows.where(F.col("good").isNotNull() | (lot < max_unlabelled / max(all_docs, 1)))
-    table = rows.select("text", "page", "good").mapInArrow(_features, "words array<int>, page array<int>, good int").toArrow()
-    views = []
-    for name, size in (("words", TEXT_FEATURES), ("page", PAGE_FEATURES)):
-        views.append((_Rows([np.asarray(x.values) for x in table[name]]), size))
-    good = np.array([-1 if x is None else x for x in table["good"].to_pylist()], np.int64)
-    labelled = good >= 0
-    if len(set(good[labelled].tolist())) < 2:
-        share = np.clip(good[labelled].mean() if labelled.any() else 1, 0.01, 0.99)
+    features = lambda chosen: chosen.select("text", "page", "good").mapInArrow(_features, "words array<int>, page array<int>, good int")
+    sample = known.where(lot < max_labelled / max(known.count(), 1))
+    table = features(rows.join(F.broadcast(sample), "id")).toArrow()
+    sizes = (TEXT_FEATURES, PAGE_FEATURES)
+    views = [_Rows([np.asarray(x.values) for x in table[name]]) for name in ("words", "page")]
+    good = np.asarray(table["good"], np.int64) if len(table) else np.empty(0, np.int64)
+    if len(set(good.tolist())) < 2:
+        share = np.clip(good.mean() if len(good) else 1, 0.01, 0.99)
         return {"text": np.zeros(TEXT_FEATURES + 1), "page": np.zeros(PAGE_FEATURES + 1), "both": np.array([0, 0, np.log(share / (1 - share))])}
-    held_out = labelled & (mix(np.arange(len(good), dtype=np.uint64)) % np.uint64(4) == 0)
-    given = [np.where(labelled & ~held_out, good, -1) for _ in views]
+    held_out = mix(np.arange(len(good), dtype=np.uint64)) % np.uint64(4) == 0
+    others = rows.join(known.select("id"), "id", "left_anti").withColumn("good", F.lit(None).cast("int"))
+    others = stored(features(others).select("words", "page"), "corpus-features")
+    votes = [np.zeros((2, size + 1)) for size in sizes]
     for last in range(ROUNDS):
-        weights = [_fit(view, g, g >= 0, size) for (view, size), g in zip(views, given)]
-        if last == ROUNDS - 1:
-            break
-        for i, (view, _) in enumerate(views):
-            p = _probability(view.score(weights[i]))
-            sure = ~labelled & ((p > SURE) | (p < 1 - SURE))
-            given[1 - i] = np.where(sure, p > 0.5, np.where(labelled & ~held_out, good, -1)).astype(np.int64)
-    scores = np.column_stack([view.score(w) for (view, _), w in zip(views, weights)])
-    test = held_out if len(set(good[held_out].tolist())) == 2 else labelled
+        weights = [_fit(view, good, ~held_out, size, v) for view, size, v in zip(views, sizes, votes)]
+        if last < ROUNDS - 1:
+            votes = _votes(others, weights)
+    scores = np.column_stack([view.score(w) for view, w in zip(views, weights)])
+    test = held_out if len(set(good[held_out].tolist())) == 2 else np.full(len(good), True)
     return {"text": weights[0], "page": weights[1], "both": _calibrate(scores[test], good[test])}
 
 
-def scored(docs: DataFrame, model: dict, text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang"), length_col: str | None = "n_chars") -> DataFrame:
-    """All rows and columns, with ``quality_score``: the calibrated probability that a document is good.
+def scored(docs: DataFrame, model: dict, text_col: str = "text", page_cols: tuple[str, ...] = ("source", "lang"), length_col: str | None = "n_chars", score: str = "quality_score") -> DataFrame:
+    """All rows and columns, with ``score``: the calibrated probability that a document is good.
 
-    A null or empty text is scored as one without words; null metadata is a value like others.
+    A null or empty text is scored as one without words; null metadata is a value like others. A column already
+    named ``score`` gives way to the new one.
     """
-    page = "quality_score"
+    page = score
     rows = docs.drop(page).withColumn(page, _page_view(docs, list(page_cols), length_col))
     place = rows.columns.index(text_col)
     text_weights, page_weights, both = model["text"].astype(np.float32), model["page"], model["both"]

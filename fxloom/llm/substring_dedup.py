@@ -30,6 +30,8 @@ ANCHOR = 12
 #: Passages sent to one shard on average, and passages of one anchor from which on windows are counted
 #: instead. A task needs some 300 MB for 50,000 different passages.
 SHARD_PASSAGES, HOT_PASSAGES = 20_000, 50_000
+#: Upper bound for the number of anchors that are joined by broadcast.
+FREQUENT = 10_000
 
 
 def _sequence_hash(h: np.ndarray, size: int) -> np.ndarray:
@@ -180,8 +182,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(_row_key(id_col, text_col).alias("row"), F.col(text_col).cast("binary").alias("text"))
     scanned = stored(texts.mapInArrow(_scan(width), f"{ROW}, n_words long, whole_sha256 string, anchor array<long>, first array<int>, windows array<int>"), "passage-runs")
     runs = scanned.select("row", F.explode(F.arrays_zip("anchor", "first", "windows")).alias("r")).select("row", "r.*")
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") >= hot).alias("hot"))
-    wanted = runs.join(repeated, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "windows", "hot")).alias("runs"))
+    repeated = stored(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "passage-anchors")
+    # Anchors that make up a large part of all runs would each fill one task of the join. There are at most
+    # FREQUENT of them, so they are sent to all tasks instead.
+    often = F.col("n") * FREQUENT > repeated.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    flag = (F.col("n") >= hot).alias("hot")
+    frequent = F.broadcast(repeated.where(often).select("anchor", flag))
+    rare = runs.join(frequent, "anchor", "left_anti").join(repeated.where(~often).select("anchor", flag), "anchor")
+    wanted = runs.join(frequent, "anchor").unionByName(rare).groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "windows", "hot")).alias("runs"))
     partly = stored(texts.join(wanted, "row"), "passage-texts")
     passages = stored(partly.mapInArrow(_passages(width), f"anchor long, hot boolean, {ROW}, first int, passage binary"), "passages")
     shards = passages.where("not hot").count() // SHARD_PASSAGES + 1

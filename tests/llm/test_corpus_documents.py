@@ -143,3 +143,27 @@ def test_quality_on_held_out_documents(spark):
 @pytest.mark.parametrize("operator", [near_duplicates, lambda d: repeated_passages(d)[0], without_repeats])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).collect() == []
+
+
+def test_quality_of_odd_rows_and_empty_tables(spark):
+    """Null texts, an existing column of the score's name, labels of one kind only, and no rows at all."""
+    rows = [(i, None if i % 7 == 0 else "good words here" if i % 2 else "bad words there", None, None, "s", None, None, float(i), i % 2) for i in range(80)]
+    table = spark.createDataFrame(rows, SCHEMA + ", quality_score double, good int")
+    labels = table.select("doc_id", "good")
+    for known in (labels, labels.where("good = 1"), labels.where("false")):
+        got = scored(table, fit(table, known), score="fresh")
+        assert got.columns == [*table.columns, "fresh"]
+        assert got.where("quality_score = doc_id and fresh between 0 and 1").count() == 80
+    assert scored(table.where("false"), fit(table.where("false"), labels)).count() == 0
+
+
+def test_every_unlabelled_document_can_teach(spark):
+    """A word that no labelled document has is learned from documents of which the page view is sure."""
+    rows = [(i, f"plain text {'junk' if i < 200 and i % 2 else ''}", None, None, "ab"[i % 2], None, 1, 1 - i % 2) for i in range(400)]
+    rows += [(1000 + i, f"plain text {'novel' if i % 2 else ''}", None, None, "ab"[i % 2], None, 1, None) for i in range(400)]
+    table = spark.createDataFrame(rows, SCHEMA + ", good int")
+    probe = spark.createDataFrame([(1, "plain text novel"), (2, "plain text")], "doc_id long, text string").selectExpr("*", "'c' as source", "'' as lang", "1L as n_chars")
+    model = fit(table, table.where("good is not null").select("doc_id", "good"))
+    assert model["text"].any()
+    score = {r.doc_id: r.quality_score for r in scored(probe, model).collect()}
+    assert score[1] < score[2]
