@@ -20,7 +20,7 @@ from fxloom.llm.substring_dedup import without_repeats
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier holds to be poor or toxic."""
-    return judged_documents(spark, docs, tables_dir).where("quality_score >= 0.5").select(docs.columns)
+    return judged_documents(spark, docs, tables_dir, "__quality").where("__quality >= 0.5").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
