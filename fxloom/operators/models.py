@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.functions.scalar import (
+    diff_values,
     ntz,
     percent_change,
     percent_diff,
@@ -29,9 +30,13 @@ from fxloom.schemas import REPORT_COLUMNS, WEEKLY_MEASURES
 def exact_avg(c: Column | str) -> Column:
     """Average of a double column summed exactly in decimal, so the result does not depend
     on how rows are partitioned or ordered (float sums are not associative, and an
-    average on a rounding boundary would otherwise round either way)."""
+    average on a rounding boundary would otherwise round either way).
+
+    Where a value is NaN, infinite or beyond the decimal range, the plain average of doubles is taken."""
     value = F.col(c) if isinstance(c, str) else c
-    return F.sum(value.cast("decimal(38,18)")).cast("double") / F.count(value)
+    exact = value.try_cast("decimal(38,18)")
+    average = F.try_sum(exact).cast("double") / F.nullif(F.count(value), F.lit(0))
+    return F.coalesce(F.when(F.count(exact) == F.count(value), average), F.avg(value))
 
 
 def _closing_key() -> Column:
@@ -131,7 +136,7 @@ def weekly_comparison(
         measures += [
             curr.alias(f"curr_{m}_val"),
             prev.alias(f"prev_{m}_val"),
-            (prev - curr).alias(f"diff_{m}_val"),
+            diff_values(prev, curr).alias(f"diff_{m}_val"),
             percent_diff(prev, curr, on_zero).alias(f"percentage_diff_{m}_val"),
         ]
     prev_week = F.date_sub("curr_first_week_day", 7)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom.functions.scalar import json_success, parse_json, strict_date
@@ -80,14 +80,10 @@ def newest_documents(raw: DataFrame) -> DataFrame:
 
     Candidates are rows whose data is JSON with top-level ``success`` true and whose
     file name ends in a calendar date. Ties on ``last_modified`` go to the greater
-    text. ``max_by`` is a partial aggregate, so a date with many documents is
-    reduced map-side before the shuffle.
+    text. A date with many documents is reduced map-side before the shuffle.
     """
-    return document_dates(raw).groupBy("date_val").agg(
-        F.max_by(
-            F.struct("last_modified", "data"), F.struct("last_modified", "data")
-        ).alias("doc")
-    ).select("date_val", "doc.last_modified", "doc.data")
+    newest = F.max(F.struct("last_modified", "data")).alias("doc")
+    return document_dates(raw).groupBy("date_val").agg(newest).select("date_val", "doc.last_modified", "doc.data")
 
 
 def quotes_long(docs: DataFrame) -> DataFrame:
@@ -111,3 +107,36 @@ def quotes_long(docs: DataFrame) -> DataFrame:
 def raw_to_long(raw: DataFrame) -> DataFrame:
     """Rate rows of the newest successful raw document of each date."""
     return quotes_long(newest_documents(raw))
+
+
+def daily_rates_filled(long: DataFrame) -> DataFrame:
+    """A rate for every pair and calendar day: the day's own, else the latest earlier one, however old.
+
+    ``(pair, date, rate, rate_date)`` from each pair's first rate to the last date of ``long`` (``id, date_val, pair, rate``), whether
+    or not that date has rates. Where a pair's date repeats, the greatest id counts (NULL lowest), then the greatest rate. Each rate is
+    written out until the day before the next one, so no day is joined with earlier ones.
+    """
+    last = long.agg(F.max("date_val")).scalar()
+    days = long.where(F.col("rate").isNotNull() & F.col("date_val").isNotNull()).groupBy("pair", "date_val").agg(F.max(F.struct("id", "rate"))["rate"].alias("rate"))
+    following = F.lead("date_val").over(Window.partitionBy("pair").orderBy("date_val"))
+    held = days.withColumn("until", F.coalesce(F.date_sub(following, 1), last))
+    return held.select("pair", F.explode(F.sequence("date_val", "until")).alias("date"), "rate", F.col("date_val").alias("rate_date"))
+
+
+def rate_mismatches(long: DataFrame, documents: DataFrame) -> DataFrame:
+    """Every disagreement between the rate table (``long``) and the newest documents' rates (``raw_to_long``).
+
+    ``problem`` is 'different', 'no_rate' (only the document has one), 'no_document' (only the table has one) or
+    'not_in_table' (the table has no row for the document's pair and date). Where neither side has a rate there is no row.
+    """
+    table = long.select("pair", "date_val", F.col("rate").alias("table_rate"), F.col("updated_at").alias("table_updated_at"), F.lit(True).alias("in_table"))
+    found = documents.select("pair", "date_val", F.col("rate").alias("document_rate"), F.col("updated_at").alias("document_updated_at"))
+    ours, theirs = F.col("table_rate"), F.col("document_rate")
+    problem = (
+        F.when(F.col("in_table").isNull() & theirs.isNotNull(), "not_in_table")
+        .when(ours.isNull() & theirs.isNotNull(), "no_rate")
+        .when(ours.isNotNull() & theirs.isNull(), "no_document")
+        .when(ours != theirs, "different")
+    )
+    columns = ["pair", "date_val", "table_rate", "document_rate", "table_updated_at", "document_updated_at"]
+    return table.join(found, ["pair", "date_val"], "full_outer").select(*columns, problem.alias("problem")).where(F.col("problem").isNotNull())

@@ -34,6 +34,16 @@ def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.wide_to_long(_rates(spark, tables_dir))
 
 
+def daily_rates_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A rate for every pair on every calendar day, for valuing amounts on days without one."""
+    return rates.daily_rates_filled(wide_to_long(spark, tables_dir))
+
+
+def rate_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates that differ between the rate table and the raw documents, or are missing on one side."""
+    return rates.rate_mismatches(wide_to_long(spark, tables_dir), rates.raw_to_long(read_table(spark, tables_dir, "fx_raw")))
+
+
 def daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """USD/MXN day-over-day change, published as a view. A zero previous rate is an error."""
     series = rates.pair_series(_rates(spark, tables_dir), REPORT_PAIR)
