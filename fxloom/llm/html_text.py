@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -16,9 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
+# Both match at every start of a tag, closed or not, so that no later text is searched for its end twice.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>?", re.S)
+_UNQUOTED = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>?", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_REMOVED = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title".split())
 HIDDEN = set("head script style template title noscript datalist object iframe svg canvas audio video".split())
@@ -34,7 +38,9 @@ BORDERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 @dataclass
 class _Element:
     tag: str
-    shown: bool = True
+    shown: bool = True  # false: neither it nor what it holds takes part
+    visible: bool = True  # false: its own text is blank, but elements in it can be visible again
+    columns: int = 1  # of a table cell
     parts: list[tuple[str, str]] = field(default_factory=list)  # kind (inline, line, spaced) and text
     rows: list[list[str]] = field(default_factory=list)  # of a table, or of a row its one list of cells
     count: int = 0
@@ -73,18 +79,20 @@ def visible_text(page: str | None) -> str:
     """Text of one page; null or text without markup is laid out as it is."""
     page = page or ""
     stack = [_Element("")]
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         element = stack.pop()
         parent, tag = stack[-1], element.tag
-        if not element.shown:
+        opened[tag] -= 1
+        if not element.shown or not (element.visible or element.parts or element.rows or tag in ("td", "th")):
             return
-        if tag in ("td", "th"):
-            row = next((e for e in reversed(stack) if e.tag in ("tr", "table")), parent)
+        if tag in ("td", "th") and (opened["tr"] or opened["table"]):
+            row = next(e for e in reversed(stack) if e.tag in ("tr", "table"))
             row.rows = row.rows or [[]]
-            row.rows[-1].append(element.text())
+            row.rows[-1] += [element.text(), *[""] * (element.columns - 1)]
         elif tag == "tr":
-            table = next((e for e in reversed(stack) if e.tag == "table"), None)
+            table = next((e for e in reversed(stack) if e.tag == "table"), None) if opened["table"] else None
             if table:
                 table.rows += element.rows
             else:
@@ -100,28 +108,30 @@ def visible_text(page: str | None) -> str:
         elif tag == "pre":
             parent.parts.append(("spaced", "".join(t for _, t in element.parts).strip("\n")))
         elif tag in BLOCKS:
-            nested = tag in ("ul", "ol") and any(e.tag == "li" for e in stack)
+            nested = tag in ("ul", "ol") and opened["li"]
             parent.parts.append(("spaced" if tag in SPACED and not nested else "line", element.text()))
-        else:
-            parent.parts += element.parts
 
     def add(text: str) -> None:
         if stack[-1].tag == "head" and text.strip(" \t\r\n\f"):
             close()
-        if text and stack[-1].shown:
+        if text and stack[-1].shown and stack[-1].visible:
             text = html.unescape(text)
-            in_pre = any(e.tag == "pre" for e in stack)
-            stack[-1].parts.append(("inline", text if in_pre else re.sub(r"[ \t\r\n\f]+", " ", text)))
-
-    at = 0
-    while found := _MARKUP.search(page, at):
+            stack[-1].parts.append(("inline", text if opened["pre"] else re.sub(r"[ \t\r\n\f]+", " ", text)))
+
+    at, markup = 0, _MARKUP
+    while found := markup.search(page, at):
+        if not found[0].endswith(">") and not found[0].startswith("<!--"):
+            if markup is _UNQUOTED or not found[2]:
+                break  # no tag is closed any more: the rest is text
+            markup = _UNQUOTED  # a quote is never closed: from here on, quotes mean nothing
+            continue
         add(page[at : found.start()])
         at = found.end()
         ending, tag = found[1], (found[2] or "").lower()
         if not tag:
             continue
         if ending:
-            if any(e.tag == tag for e in stack):
+            if opened[tag]:
                 while stack[-1].tag != tag:
                     close()
                 close()
@@ -138,7 +148,7 @@ def visible_text(page: str | None) -> str:
         if tag in BLOCKS and stack[-1].tag == "p":
             close()
         closes, borders = CLOSES.get(tag, ()), BORDERS.get(tag, {"table"})
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1, 0, -1) if any(opened[c] for c in closes) else ():
             if stack[depth].tag in borders:
                 break
             if stack[depth].tag in closes:
@@ -149,8 +159,17 @@ def visible_text(page: str | None) -> str:
                     close()
                 break
         attributes = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(found[3])} if found[3] else {}
-        shown = stack[-1].shown and tag not in HIDDEN and "hidden" not in attributes and not _HIDING.search(attributes.get("style", ""))
-        stack.append(_Element(tag, shown))
+        style = attributes.get("style", "")
+        shown = stack[-1].shown and tag not in HIDDEN and "hidden" not in attributes and not _REMOVED.search(style)
+        own = _VISIBILITY.search(style)
+        visible = own[1].lower() == "visible" if own else stack[-1].visible
+        columns = attributes.get("colspan", "1").strip() if tag in ("td", "th") else "1"
+        # Browsers read at most 1000 columns.
+        element = _Element(tag, shown, visible, min(max(int(columns), 1), 1000) if columns.isdecimal() else 1)
+        if shown and tag not in BLOCKS:
+            element.parts = stack[-1].parts  # inline text belongs to the block around it
+        stack.append(element)
+        opened[tag] += 1
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             add(page[at : end.start() if end else len(page)])

@@ -1,6 +1,7 @@
 """Packing, neighbours, pages, URLs, licences and revisits on small rows made up for these tests."""
 
 import os
+import time
 import zlib
 from datetime import datetime
 
@@ -54,6 +55,26 @@ def test_a_head_without_end_tag_ends_at_the_first_content():
     assert visible_text(head + "</head><body><p>text") == "text"
 
 
+def test_cells_columns_and_visibility():
+    assert visible_text("<td>lone") == "lone"
+    assert visible_text("<table><tr><td colspan=2>a<td>b<tr><td>1<td>2<td>3</table>") == "a     b\n1  2  3"
+    assert visible_text("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>") == "yes"
+    assert visible_text("<div style='display:none'>no <b style='visibility: visible'>no</b></div>") == ""
+
+
+def test_broken_markup_keeps_its_text_and_takes_linear_time():
+    assert visible_text("if x < y and y <z then") == "if x < y and y <z then"
+    assert visible_text("<p title='open>one<p>two") == "one\n\ntwo"
+    started = time.monotonic()
+    for piece in ("<a ", '<a " ', "<! ", "<b>x", "<p>x</b>"):
+        assert visible_text(piece * 50_000)
+    assert time.monotonic() - started < 30  # these took hours when each tag was searched to the end of the page
+
+
+def test_no_pages(spark):
+    assert page_texts(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_url_rules_and_model(spark):
     urls = ["HTTP://WWW.Example.com/en/x?q", "http://example.com/en/", "http://a.b.com/", "http://notexample.com/en/", None, "no url", "http://x.com"]
     urls += [f"http://good{i}.org/page/{i}" for i in range(40)] + [f"http://casino{i}.org/win/{i}" for i in range(40)]
