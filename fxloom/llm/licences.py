@@ -81,9 +81,19 @@ MARKS = "licen[sc]e|permission|redistribut"
 CONFIRMED = 0.7
 
 
+#: A paragraph ends at an empty line, and at the end of a line that closes a sentence or is too long to have been
+#: wrapped. Other lines go on in the next one.
+_PARAGRAPH_END = r"\n[ \t\r]*\n\s*|(?:(?<=[.!?])|(?<=[^\n]{100}))[ \t\r]*\n+"
+
+
+def _plain(text: Column) -> Column:
+    """Lower case, in one spelling of licence."""
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
 def _grams(text: Column) -> Column:
     """Distinct words and word pairs, in lower case and without punctuation around words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|\.(?=\s|$)"), lambda w: w != "")
+    words = F.filter(F.split(_plain(text), r"[^\p{L}\p{N}.-]+|\.(?=\s|$)"), lambda w: w != "")
     # Zipped rather than looked up word by word, which would cut the text again for each word.
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w, following: F.concat_ws(" ", w, following))
     return F.array_distinct(F.concat(words, pairs))
@@ -94,7 +104,8 @@ def _templates(spark) -> DataFrame:
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", r"\n+")).alias("paragraph", "text"))
+    cut = docs.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "text"))
+    return cut.withColumn("text", F.regexp_replace("text", r"\s*\n\s*", " "))
 
 
 def _weights(rows: DataFrame) -> DataFrame:
@@ -152,7 +163,7 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per licence notice: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability`` and ``overlap``.
 
     ``family`` is ``unknown`` for a paragraph that speaks of a licence but of none that the model knows, or
-    that no template confirms. Paragraphs end at line feeds. Null and empty texts have none. At
+    that no template confirms. Wrapped lines are joined, so a notice may run over several. Null and empty texts have none. At
     most about ``max_ordinary`` documents give ordinary paragraphs for training; all are scanned.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -163,7 +174,7 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     templates = _templates(docs.sparkSession).select("family", "sign", _grams(F.col("template")).alias("wanted"))
     judged = (
         _scores(different, weights).where(F.col("score") >= limit).withColumn("probability", 1 / (1 + F.exp(-F.col("score")))).join(different, "text").join(F.broadcast(templates), "family")
-        .withColumn("overlap", F.size(F.array_intersect("grams", "wanted")) / F.size("wanted")).where((F.col("overlap") >= CONFIRMED) & F.expr("lower(text) rlike sign"))
+        .withColumn("overlap", F.size(F.array_intersect("grams", "wanted")) / F.size("wanted")).where((F.col("overlap") >= CONFIRMED) & F.rlike(_plain(F.col("text")), F.col("sign")))
         .groupBy("text").agg(F.max(F.struct("overlap", "probability", "family")).alias("best"))
     )
     return marked.join(judged, "text", "left").select(

@@ -146,3 +146,21 @@ def test_related_licences_are_told_apart(spark):
 
 def test_licence_notices_of_an_empty_table(spark):
     assert licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_wrapped_notices_and_other_spellings(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+    found = {mit: "MIT", gpl.format("", 3): "GPL-3.0", gpl.format("Lesser ", 3): "LGPL-3.0", bsd: "BSD", apache: "Apache-2.0", "Distributed under the MIT licence.": "MIT"}
+    found["A title\n\n" + apache + "\nMore text about rivers."] = "Apache-2.0"
+    got = licence_notices(spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.family) for r in got] == list(enumerate(found.values()))
