@@ -3,7 +3,6 @@
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from fxloom.operators import models, rates, raw
 from fxloom.plans import history

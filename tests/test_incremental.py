@@ -5,7 +5,6 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from fxloom.operators import incremental, models
 from fxloom.schemas import WEEKLY_COLUMNS
