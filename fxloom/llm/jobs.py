@@ -19,8 +19,8 @@ from fxloom.llm.url_filter import judge_urls
 
 #: Verdict, host and path of the rules for URLs.
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
-#: Words that mark a URL as a training example of those to reject.
-UNWANTED = "casino|pills|bets|spam|porn|viagra|jackpot"
+#: Words in the text of a page, outside its tags, that mark its URL as a training example of those to reject.
+UNWANTED = ">[^<>]*(casino|pills|bets|spam|porn|viagra|jackpot)"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,9 +76,9 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page's host, path, rule and verdict. URLs with unwanted words teach the model what to reject."""
+    """Every page's host, path, rule and verdict. URLs of pages whose text holds unwanted words teach the model what to reject."""
     pages = _table(spark, tables_dir, "pages")
-    return judge_urls(pages, pages.select("url", (~F.lower("url").rlike(UNWANTED)).cast("int").alias("accepted")), URL_RULES)
+    return judge_urls(pages, pages.select("url", (~F.lower("html").rlike(UNWANTED)).cast("int").alias("accepted")), URL_RULES)
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

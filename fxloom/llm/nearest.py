@@ -1,16 +1,15 @@
 """Exact nearest neighbours by a block matrix join with 8-bit tiles.
 
-Queries come in blocks of bounded size. Each block meets every row of the table, tile by tile:
-a matrix product of vectors rounded to 8 bits gives each distance with a known error bound. A
-pair whose lowest possible distance exceeds the highest possible distance of the k best can't
-be among them. The remaining pairs are computed again from the original vectors, and each task
+Queries are stored in blocks and all rows in tiles; Spark joins every block with every tile. For each
+such pair a matrix product of vectors rounded to 8 bits gives all distances with a known error bound. A
+row whose lowest possible distance exceeds the highest possible distance of the k best can't
+be among them. The remaining rows are computed again from the original vectors, and each task
 keeps a heap of k rows per query; only those heaps are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Queries sent to the tasks at once, on average, and candidates in one tile.
-QUERY_BLOCK, TILE = 4096, 1024
+from fxloom.llm.storage import stored
+
+#: Most queries in a block, rows in a tile, and bytes of vectors in either.
+QUERY_BLOCK, TILE, BLOCK_BYTES = 4096, 1024, 1 << 23
+#: Queries whose heaps a task holds at once. Beyond that it hands on the oldest, to be merged with later ones.
+HELD_QUERIES = 1 << 16
+
+_BLOCK = "dimensions int, ids binary, vectors binary"
 
 
 def _vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,70 +49,112 @@ def _rounded(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return q.astype(np.int8), scale, np.sqrt(((x - q * scale[:, None]) ** 2).sum(1)) * (1 + 1e-9)
 
 
-def _tile_search(blocks: dict[int, tuple[np.ndarray, np.ndarray]], k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready = {}
-        for size, (ids, x) in blocks.items():
-            q, scale, lost = _rounded(x)
-            q = q.astype(np.float32)  # products of whole numbers this small are exact in float32
-            ready[size] = (ids, x, q, scale, lost, (q.astype(np.float64) ** 2).sum(1) * scale**2)
-        best = {size: (np.full((len(b[0]), k), np.inf), np.full((len(b[0]), k), np.iinfo(np.int64).max)) for size, b in blocks.items()}
-
-        def tile(size: int, ids: np.ndarray, x: np.ndarray) -> None:
-            query_ids, queries, q, q_scale, q_lost, q_norm = ready[size]
-            top, top_ids = best[size]
-            c, scale, lost = _rounded(x)
-            c = c.astype(np.float32)
-            norm = (c.astype(np.float64) ** 2).sum(1) * scale**2
-            for a in range(0, len(queries), 512):
-                part = slice(a, a + 512)
-                near = q_norm[part, None] + norm - 2 * (q[part] @ c.T).astype(np.float64) * q_scale[part, None] * scale
-                near = np.sqrt(np.maximum(near, 0))
-                slack = q_lost[part, None] + lost + 1e-6 * (1 + near)
-                own = query_ids[part, None] == ids
-                limit = top[part, -1].copy()
-                if len(ids) > k:
-                    limit = np.minimum(limit, np.partition(np.where(own, np.inf, near + slack), k - 1, axis=1)[:, k - 1])
-                rows, cols = np.nonzero((near - slack <= limit[:, None]) & ~own)
-                for r, found in zip(np.unique(rows), np.split(cols, np.flatnonzero(np.diff(rows)) + 1)):
-                    exact = np.sqrt(((x[found] - queries[a + r]) ** 2).sum(1))
-                    d, i = np.concatenate([top[a + r], exact]), np.concatenate([top_ids[a + r], ids[found]])
-                    order = np.lexsort((i, d))[:k]
-                    top[a + r], top_ids[a + r] = d[order], i[order]
+def _blocks(most: int):
+    """Vectors of one length side by side, in 4 bytes a number where that loses nothing."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.asarray(batch.column(0))
             for rows, x in _vectors(batch.column(1)):
-                if x.shape[1] in ready:
-                    for a in range(0, len(rows), TILE):
-                        tile(x.shape[1], ids[rows[a : a + TILE]], x[a : a + TILE])
-        for size, (top, top_ids) in best.items():
-            rows, cols = np.nonzero(np.isfinite(top))
-            yield pa.RecordBatch.from_arrays([pa.array(ready[size][0][rows]), pa.array(top_ids[rows, cols]), pa.array(top[rows, cols])], ["query_id", "vec_id", "score"])
+                size = x.shape[1]
+                step = max(1, min(most, BLOCK_BYTES // (8 * size)))
+                for a in range(0, len(rows), step):
+                    part = x[a : a + step]
+                    narrow = part.astype(np.float32)
+                    kept = narrow if (narrow == part).all() else part
+                    block = [pa.array([size], pa.int32()), pa.array([ids[rows[a : a + step]].tobytes()]), pa.array([kept.tobytes()])]
+                    yield pa.RecordBatch.from_arrays(block, ["dimensions", "ids", "vectors"])
+
+    return run
+
+
+class _Vectors:
+    """A block or tile, and its vectors rounded to 8 bits."""
+
+    def __init__(self, size: int, ids: bytes, vectors: bytes):
+        self.ids = np.frombuffer(ids, np.int64)
+        self.x = np.frombuffer(vectors, f"f{len(vectors) // (size * len(self.ids))}").reshape(-1, size).astype(np.float64)
+        rounded, self.scale, self.lost = _rounded(self.x)
+        self.q = rounded.astype(np.float32)
+        self.norm = (self.q.astype(np.float64) ** 2).sum(1) * self.scale**2
+
+
+class _Heaps(_Vectors):
+    """A block of queries with the ``k`` nearest rows met so far."""
+
+    def __init__(self, size: int, ids: bytes, vectors: bytes, k: int):
+        super().__init__(size, ids, vectors)
+        self.top = np.full((len(self.ids), k), np.inf)
+        self.top_ids = np.full((len(self.ids), k), np.iinfo(np.int64).max)
+
+    def meet(self, tile: _Vectors) -> None:
+        k = self.top.shape[1]
+        for a in range(0, len(self.ids), 512):
+            part = slice(a, a + 512)
+            # In float32 a sum of 1,024 products of 8-bit numbers is still exact.
+            product = sum((self.q[part, c : c + 1024] @ tile.q[:, c : c + 1024].T).astype(np.float64) for c in range(0, self.q.shape[1], 1024))
+            near = self.norm[part, None] + tile.norm - 2 * product * self.scale[part, None] * tile.scale
+            near = np.sqrt(np.maximum(near, 0))
+            slack = self.lost[part, None] + tile.lost + 1e-6 * (1 + near)
+            own = self.ids[part, None] == tile.ids
+            limit = self.top[part, -1].copy()
+            if len(tile.ids) > k:
+                limit = np.minimum(limit, np.partition(np.where(own, np.inf, near + slack), k - 1, axis=1)[:, k - 1])
+            rows, cols = np.nonzero((near - slack <= limit[:, None]) & ~own)
+            for r, found in zip(np.unique(rows), np.split(cols, np.flatnonzero(np.diff(rows)) + 1)):
+                exact = np.sqrt(((tile.x[found] - self.x[a + r]) ** 2).sum(1))
+                d, i = np.concatenate([self.top[a + r], exact]), np.concatenate([self.top_ids[a + r], tile.ids[found]])
+                order = np.lexsort((i, d))[:k]
+                self.top[a + r], self.top_ids[a + r] = d[order], i[order]
+
+    def rows(self) -> pa.RecordBatch:
+        rows, cols = np.nonzero(np.isfinite(self.top))
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[rows]), pa.array(self.top_ids[rows, cols]), pa.array(self.top[rows, cols])], ["query_id", "vec_id", "score"])
+
+
+def _search(k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heaps: dict[tuple[int, bytes], _Heaps] = {}
+        held, tile, tile_key = 0, None, None
+        for batch in batches:
+            for row in range(batch.num_rows):
+                size, ids, vectors, tile_size, *rest = (column[row].as_py() for column in batch.columns)
+                if size != tile_size:
+                    continue
+                if (size, ids) not in heaps:
+                    heaps[size, ids] = _Heaps(size, ids, vectors, k)
+                    held += len(ids) // 8
+                    while held > HELD_QUERIES and len(heaps) > 1:
+                        oldest = heaps.pop(next(iter(heaps)))
+                        held -= len(oldest.ids)
+                        yield oldest.rows()
+                if tile_key != rest:
+                    tile, tile_key = _Vectors(size, *rest), rest
+                heaps[size, ids].meet(tile)
+        for block in heaps.values():
+            yield block.rows()
 
     return run
 
 
-def nearest(candidates: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest(
+    candidates: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", query_block: int = QUERY_BLOCK, tile: int = TILE
+) -> DataFrame:
     """Each query's ``k`` rows of smallest Euclidean distance, other than the row of its own id.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the distance, in double
     precision from the original vectors); ties go to the smaller id. A query with fewer
     candidates gets all of them. Vectors that are null, empty, zero or hold a null or
     non-finite component take no part, nor do rows without id; vectors of different lengths
-    are not compared. Repeated rows are repeated candidates. Queries are read in blocks of about 4,096, each
-    against all candidates.
+    are not compared. Repeated rows are repeated candidates. ``query_block`` and ``tile`` bound the
+    queries and rows that meet in one matrix product; they don't change the result.
     """
     pick = lambda df: df.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("embedding"))
-    rows, wanted = pick(candidates), pick(queries).dropDuplicates(["vec_id"])
-    n_blocks = wanted.count() // QUERY_BLOCK + 1
-    numbered = wanted.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-    heaps = []
-    for block in range(n_blocks):
-        table = numbered.where(F.col("block") == block).select("vec_id", "embedding").toArrow()
-        ids = np.asarray(table["vec_id"])
-        blocks = {x.shape[1]: (ids[at], x) for at, x in _vectors(table["embedding"])}
-        heaps.append(rows.mapInArrow(_tile_search(blocks, k), "query_id long, vec_id long, score double"))
+    # Both are stored, so that Spark knows their sizes: it broadcasts a few blocks and reads many from storage.
+    blocks = stored(pick(queries).dropDuplicates(["vec_id"]).mapInArrow(_blocks(query_block), _BLOCK), "query-blocks")
+    tiles = stored(pick(candidates).mapInArrow(_blocks(tile), _BLOCK), "vector-tiles")
+    pairs = blocks.crossJoin(tiles.toDF("tile_dimensions", "tile_ids", "tile_vectors"))
+    heaps = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    merged = reduce(DataFrame.unionByName, heaps).withColumn("rank", F.row_number().over(order))
-    return merged.where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+    ranked = heaps.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

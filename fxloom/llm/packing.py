@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct words whose ids a worker remembers.
-REMEMBERED = 700_000
+#: Distinct words whose ids a worker remembers, and the longest of them in bytes.
+REMEMBERED, LONGEST = 700_000, 64
 #: Punctuation that ends a word; the apostrophe is left out, as it can begin a token with letters.
 _MARKS = b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 #: Sequences that one task can number.
@@ -44,21 +44,35 @@ class WordIds(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: bytes) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        lower = text.lower()
+        if any(mark in lower for mark in self._special):  # special tokens, such as an end-of-text mark, heed case
+            return b"".join(self._whole(word) if any(mark in word.lower() for mark in self._special) else self[word.lower()] for word in text.split())
+        return b"".join(map(self.__getitem__, lower.split()))
+
+    def _whole(self, word: bytes) -> bytes:
+        return array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
+    @staticmethod
+    def _ends_in_letter_or_digit(stem: bytes) -> bool:
+        """Whether it still does in lower case, where a few letters gain a mark that joins the punctuation after them."""
+        last = stem.decode()[-1]
+        return last.isalnum() and len(last.lower()) == 1
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
         if word.isalpha():  # ASCII letters only: nothing to normalize or split
             ids = array("I", [t.id for t in self._model.tokenize(word.decode())]).tobytes()
-        elif stem and stem != word and stem.decode()[-1].isalnum():
+        elif stem and stem != word and self._ends_in_letter_or_digit(stem):
             ids = self[stem] + self[word[len(stem) :]]
         else:
-            ids = array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+            ids = self._whole(word)
+        if len(word) <= LONGEST:
+            self[word] = ids
         return ids
 
 

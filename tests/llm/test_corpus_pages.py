@@ -1,6 +1,7 @@
 """Packing, neighbours, pages, URLs, licences and revisits on small rows made up for these tests."""
 
 import os
+import random
 import time
 import zlib
 from datetime import datetime
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from fxloom.llm.html_text import page_texts, visible_text
 from fxloom.llm.licences import licence_notices
 from fxloom.llm.nearest import nearest
-from fxloom.llm.packing import pack, word_vocabulary
+from fxloom.llm.packing import WordIds, pack, word_vocabulary
 from fxloom.llm.revisits import canonical_url, resolve_revisits
 from fxloom.llm.url_filter import judge_urls
 
@@ -40,6 +41,39 @@ def test_nearest_with_ties_and_unusable_vectors(spark):
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 3.0)]
 
 
+def test_nearest_equals_brute_force_over_many_blocks_and_tiles(spark):
+    vectors = np.random.default_rng(3).normal(size=(400, 6)).round(1)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, vectors[7].tolist()), (500, vectors[8].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    expected = []
+    for i in range(0, 400, 4):
+        order = sorted((float(np.sqrt(((np.array(v) - vectors[i]) ** 2).sum())), j) for j, v in rows if j != i)[:5]
+        expected += [(i, rank, j, d) for rank, (d, j) in enumerate(order, 1)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in (limit, "-1"):  # query blocks broadcast, and read from storage
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            got = nearest(table, table.where("vec_id % 4 = 0 and vec_id < 400"), k=5, query_block=7, tile=16).orderBy("query_id", "rank").collect()
+            assert [tuple(r) for r in got] == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_nearest_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert nearest(none, none).count() == 0
+
+
+def test_word_ids_equal_the_tokenizer_on_random_texts():
+    vocabulary = word_vocabulary(os.environ["TOKENIZER_DIR"])
+    tokenizer, words = Tokenizer.from_file(vocabulary), WordIds(vocabulary)
+    pieces = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "İ", "ß", "Ǆ", "é", "e\u0301", "=\u0338", "'s", "'", ".", "...", "|>", "<|", " ", "\n", "\xa0", "Word", "x", "9", "²", "中", "ไ", "\u0e31", "😀", "-"]
+    draw = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(draw.choices(pieces, k=draw.randint(1, 9)))
+        assert words.encode(text.encode()) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+
+
 def test_page_layout(spark):
     page = "<title>t</title><script>if (a<b) '</p>'</script><h1>A &amp; B</h1><p>one<p>two<br>three<ul><li>x<li>y</ul><div hidden>no</div><table><tr><th>key<th>n<tr><td>long key<td>1</table>"
     assert visible_text(page) == "A & B\n\none\n\ntwo\nthree\n\n- x\n- y\n\nkey       n\nlong key  1"
