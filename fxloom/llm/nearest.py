@@ -1,7 +1,7 @@
 """Exact nearest neighbours by a block matrix join with 8-bit tiles.
 
-Queries are stored in blocks and all rows in tiles; Spark joins every block with every tile. For each
-such pair a matrix product of vectors rounded to 8 bits gives all distances with a known error bound. A
+Queries are stored in blocks and all rows in tiles; Spark joins every block with the tiles of equally long
+vectors. For each such pair a matrix product of vectors rounded to 8 bits gives all distances with a known error bound. A
 row whose lowest possible distance exceeds the highest possible distance of the k best can't
 be among them. The remaining rows are computed again from the original vectors, and each task
 keeps a heap of k rows per query; only those heaps are shuffled.
@@ -23,6 +23,8 @@ from fxloom.llm.storage import stored
 QUERY_BLOCK, TILE, BLOCK_BYTES = 4096, 1024, 1 << 23
 #: Queries whose heaps a task holds at once. Beyond that it hands on the oldest, to be merged with later ones.
 HELD_QUERIES = 1 << 16
+#: Most bytes of query vectors that are broadcast, and bytes of tiles that one task reads beyond that.
+BROADCAST_BYTES, PART_BYTES = 1 << 24, 1 << 27
 
 _BLOCK = "dimensions int, ids binary, vectors binary"
 
@@ -118,9 +120,7 @@ def _search(k: int):
         held, tile, tile_key = 0, None, None
         for batch in batches:
             for row in range(batch.num_rows):
-                size, ids, vectors, tile_size, *rest = (column[row].as_py() for column in batch.columns)
-                if size != tile_size:
-                    continue
+                size, ids, vectors, *rest = (column[row].as_py() for column in batch.columns)
                 if (size, ids) not in heaps:
                     heaps[size, ids] = _Heaps(size, ids, vectors, k)
                     held += len(ids) // 8
@@ -137,8 +137,14 @@ def _search(k: int):
     return run
 
 
+def _size(blocks: DataFrame) -> tuple[int, int]:
+    """Number of vectors, and their bytes at 8 a number."""
+    count, numbers = blocks.agg(F.sum(F.length("ids")), F.sum(F.length("ids").cast("long") * F.col("dimensions"))).first()
+    return (count or 0) // 8, numbers or 0
+
+
 def nearest(
-    candidates: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", query_block: int = QUERY_BLOCK, tile: int = TILE
+    candidates: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", query_block: int = QUERY_BLOCK, tile: int = TILE, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Each query's ``k`` rows of smallest Euclidean distance, other than the row of its own id.
 
@@ -147,13 +153,22 @@ def nearest(
     candidates gets all of them. Vectors that are null, empty, zero or hold a null or
     non-finite component take no part, nor do rows without id; vectors of different lengths
     are not compared. Repeated rows are repeated candidates. ``query_block`` and ``tile`` bound the
-    queries and rows that meet in one matrix product; they don't change the result.
+    queries and rows that meet in one matrix product, and queries of more than ``broadcast_bytes`` are shuffled to
+    the tiles instead of broadcast; none of these changes the result.
     """
     pick = lambda df: df.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("embedding"))
-    # Both are stored, so that Spark knows their sizes: it broadcasts a few blocks and reads many from storage.
     blocks = stored(pick(queries).dropDuplicates(["vec_id"]).mapInArrow(_blocks(query_block), _BLOCK), "query-blocks")
-    tiles = stored(pick(candidates).mapInArrow(_blocks(tile), _BLOCK), "vector-tiles")
-    pairs = blocks.crossJoin(tiles.toDF("tile_dimensions", "tile_ids", "tile_vectors"))
+    tiles = stored(pick(candidates).mapInArrow(_blocks(tile), _BLOCK), "vector-tiles").toDF("dimensions", "tile_ids", "tile_vectors")
+    n_queries, query_bytes = _size(blocks)
+    if n_queries <= HELD_QUERIES and query_bytes <= broadcast_bytes:
+        pairs = tiles.join(F.broadcast(blocks), "dimensions")
+    else:
+        # Tiles are dealt to parts of bounded size, and every part gets all queries.
+        tile_bytes = _size(tiles.withColumnRenamed("tile_ids", "ids"))[1]
+        parts = max(candidates.sparkSession.sparkContext.defaultParallelism, tile_bytes // PART_BYTES)
+        dealt = tiles.withColumn("part", F.pmod(F.xxhash64("tile_ids"), F.lit(parts)).cast("int"))
+        pairs = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge").join(dealt, ["dimensions", "part"])
+    pairs = pairs.select("dimensions", "ids", "vectors", "tile_ids", "tile_vectors")
     heaps = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = heaps.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -49,14 +49,9 @@ def test_nearest_equals_brute_force_over_many_blocks_and_tiles(spark):
     for i in range(0, 400, 4):
         order = sorted((float(np.sqrt(((np.array(v) - vectors[i]) ** 2).sum())), j) for j, v in rows if j != i)[:5]
         expected += [(i, rank, j, d) for rank, (d, j) in enumerate(order, 1)]
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        for threshold in (limit, "-1"):  # query blocks broadcast, and read from storage
-            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-            got = nearest(table, table.where("vec_id % 4 = 0 and vec_id < 400"), k=5, query_block=7, tile=16).orderBy("query_id", "rank").collect()
-            assert [tuple(r) for r in got] == expected
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for broadcast_bytes in (1 << 20, 0):
+        got = nearest(table, table.where("vec_id % 4 = 0 and vec_id < 400"), k=5, query_block=7, tile=16, broadcast_bytes=broadcast_bytes).orderBy("query_id", "rank").collect()
+        assert [tuple(r) for r in got] == expected
 
 
 def test_nearest_of_an_empty_table(spark):
