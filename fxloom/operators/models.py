@@ -24,7 +24,7 @@ from fxloom.functions.scalar import (
     week_label,
     week_start,
 )
-from fxloom.schemas import REPORT_COLUMNS, WEEKLY_MEASURES
+from fxloom.schemas import EMPTY_MARK, REPORT_COLUMNS, WEEKLY_MEASURES
 
 
 def exact_avg(c: Column | str) -> Column:
@@ -205,3 +205,24 @@ def daily_change_of_pairs(rates: DataFrame, pairs: Sequence[str]) -> DataFrame:
         "pair", "prev_date", "date_val", "prev_rate", "rate",
         round_values(percent_change(F.col("prev_rate"), F.col("rate"), "null")).alias("prc_change"),
     )
+
+
+def weekly_report_history(versions: DataFrame) -> DataFrame:
+    """Every state that the weekly report has had: its columns, with ``valid_from`` and ``valid_to`` (NULL: still valid).
+
+    ``versions`` holds each rate with the time in which it was known (``rate_versions``). A week's row is valid until a rate of that week
+    or of the week before changes. The rates of these 14 days are put together anew for each such moment, so the work grows
+    with the number of revisions, not with the length of the history. Percentages of a zero rate are NULL.
+    """
+    week = F.explode(F.array(week_start("date_val"), F.date_add(week_start("date_val"), 7))).alias("report_week")
+    fed = versions.select("*", week)
+    moments = fed.select("report_week", F.explode(F.array("known_from", "known_until")).alias("valid_from")).where("valid_from is not null").distinct()
+    following = F.lead("valid_from").over(Window.partitionBy("report_week").orderBy("valid_from"))
+    moments = moments.withColumn("valid_to", following)
+    known = (F.col("known_from") <= F.col("valid_from")) & (F.col("known_until").isNull() | (F.col("known_until") > F.col("valid_from")))
+    series = moments.join(fed, "report_week").where(known).select(
+        "report_week", "valid_from", "valid_to", F.lit(None).cast("long").alias("id"), "date_val", "rate", F.col("known_from").alias("updated_at")
+    )
+    keys = ["report_week", "valid_from", "valid_to"]
+    states = weekly_comparison(series, EMPTY_MARK, keys=keys).where(F.col("curr_first_week_day") == F.col("report_week"))
+    return weekly_report(states, ["valid_from", "valid_to"])

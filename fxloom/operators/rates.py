@@ -109,6 +109,12 @@ def raw_to_long(raw: DataFrame) -> DataFrame:
     return quotes_long(newest_documents(raw))
 
 
+def own_rates(long: DataFrame) -> DataFrame:
+    """One rate for every pair and date that has any: of repeated dates the greatest id (NULL lowest), then the greatest rate."""
+    rows = long.where(F.col("rate").isNotNull() & F.col("date_val").isNotNull())
+    return rows.groupBy("pair", "date_val").agg(F.max(F.struct("id", "rate"))["rate"].alias("rate"))
+
+
 def daily_rates_filled(long: DataFrame) -> DataFrame:
     """A rate for every pair and calendar day: the day's own, else the latest earlier one, however old.
 
@@ -117,7 +123,7 @@ def daily_rates_filled(long: DataFrame) -> DataFrame:
     written out until the day before the next one, so no day is joined with earlier ones.
     """
     last = long.agg(F.max("date_val")).scalar()
-    days = long.where(F.col("rate").isNotNull() & F.col("date_val").isNotNull()).groupBy("pair", "date_val").agg(F.max(F.struct("id", "rate"))["rate"].alias("rate"))
+    days = own_rates(long)
     following = F.lead("date_val").over(Window.partitionBy("pair").orderBy("date_val"))
     held = days.withColumn("until", F.coalesce(F.date_sub(following, 1), last))
     return held.select("pair", F.explode(F.sequence("date_val", "until")).alias("date"), "rate", F.col("date_val").alias("rate_date"))
@@ -140,3 +146,44 @@ def rate_mismatches(long: DataFrame, documents: DataFrame) -> DataFrame:
     )
     columns = ["pair", "date_val", "table_rate", "document_rate", "table_updated_at", "document_updated_at"]
     return table.join(found, ["pair", "date_val"], "full_outer").select(*columns, problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def currency_correlations(long: DataFrame, pairs: Sequence[str] = PAIRS) -> DataFrame:
+    """How closely the daily changes of every two ``pairs`` go together: ``(pair_a, pair_b, days, correlation)``.
+
+    A change is that from the calendar day before, as a share of it; after a gap or a zero rate there is none. ``days`` counts the dates
+    on which both pairs changed, and ``correlation`` is Pearson's over them: NULL for fewer than two days or where one side never varies.
+    Two pairs without a common day have a row too. The join has a row for every two pairs and date; each is summed before the shuffle.
+    """
+    before = Window.partitionBy("pair").orderBy("date_val")
+    rates = own_rates(long.where(F.col("pair").isin(list(pairs)))).withColumns({"day_before": F.lag("date_val").over(before), "previous": F.lag("rate").over(before)})
+    follows = (F.col("day_before") == F.date_sub("date_val", 1)) & (F.col("previous") != 0)
+    changes = rates.where(follows).select("date_val", "pair", ((F.col("rate") - F.col("previous")) / F.col("previous")).alias("change"))
+    a, b = changes.toDF("date_val", "pair_a", "a"), changes.toDF("date_val", "pair_b", "b")
+    varies = (F.min("a") != F.max("a")) & (F.min("b") != F.max("b"))
+    # Not corr(), which fails where a side never varies.
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    found = a.join(b, (a.date_val == b.date_val) & (F.col("pair_a") < F.col("pair_b"))).groupBy("pair_a", "pair_b").agg(
+        F.count("*").alias("days"), F.when(varies, correlation).alias("correlation")
+    )
+    names = long.sparkSession.createDataFrame([(p, sorted(q for q in pairs if q > p)) for p in pairs], "pair_a string, others array<string>")
+    every = names.select("pair_a", F.explode("others").alias("pair_b"))
+    return every.join(found, ["pair_a", "pair_b"], "left").select("pair_a", "pair_b", F.coalesce("days", F.lit(0)).cast("long").alias("days"), "correlation")
+
+
+def rate_versions(raw: DataFrame, pair: str) -> DataFrame:
+    """Every change of what the raw documents say about one pair's rate on a date: ``(date_val, known_from, known_until, rate)``.
+
+    From ``known_from`` until before ``known_until`` (NULL: still) the date's newest successful document gives ``rate``. A document
+    that repeats the rate changes nothing; while the newest one lacks the pair, the date has no row.
+    """
+    documents = document_dates(raw).groupBy("date_val", "last_modified").agg(F.max("data").alias("data"))
+    quoted = quotes_long(documents).where(F.col("pair") == pair).groupBy("date_val", F.col("updated_at").alias("last_modified")).agg(F.max("rate").alias("rate"), F.lit(True).alias("quoted"))
+    steps = documents.select("date_val", "last_modified").join(quoted, ["date_val", "last_modified"], "left")
+    state = F.struct(F.coalesce("quoted", F.lit(False)).alias("quoted"), "rate")
+    order = Window.partitionBy("date_val").orderBy("last_modified")
+    unknown = F.struct(F.lit(False).alias("quoted"), F.lit(None).cast("double").alias("rate"))
+    changed = steps.select("date_val", "last_modified", state.alias("state")).where("last_modified is not null")
+    changed = changed.withColumn("before", F.coalesce(F.lag("state").over(order), unknown)).where(~F.col("state").eqNullSafe(F.col("before")))
+    spans = changed.withColumn("known_until", F.lead("last_modified").over(order)).where("state.quoted")
+    return spans.select("date_val", F.col("last_modified").alias("known_from"), "known_until", "state.rate")

@@ -44,6 +44,16 @@ def rate_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.rate_mismatches(wide_to_long(spark, tables_dir), rates.raw_to_long(read_table(spark, tables_dir, "fx_raw")))
 
 
+def currency_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the daily changes of every two currencies go together, to see which ones move with the peso."""
+    return rates.currency_correlations(wide_to_long(spark, tables_dir))
+
+
+def weekly_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of the USD/MXN weekly report as documents arrived, to see which published weeks were revised."""
+    return models.weekly_report_history(rates.rate_versions(read_table(spark, tables_dir, "fx_raw"), REPORT_PAIR))
+
+
 def daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """USD/MXN day-over-day change, published as a view. A zero previous rate is an error."""
     series = rates.pair_series(_rates(spark, tables_dir), REPORT_PAIR)

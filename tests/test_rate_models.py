@@ -25,6 +25,8 @@ ORACLE_JOBS = [
     "check_freshness",
     "data_tests",
     "weekly_last_value",
+    "currency_correlations",
+    "weekly_report_history",
 ]
 
 
@@ -211,3 +213,27 @@ def test_second_model_build_refreshes_the_stored_weekly_table(spark, tmp_path):
     assert second.status["weekly_report"] == "built"
     weeks = {r.curr_first_week_day for r in store.read().collect()}
     assert date(2025, 8, 4) in weeks and date(2025, 7, 14) in weeks
+
+
+def test_report_history_follows_revisions(spark):
+    # Documents made up for this test.
+    document = lambda rate: f'{{"success": true, "quotes": {{"USDMXN": {rate}}}}}'
+    at = lambda day: datetime(2026, 3, day)
+    rows = [
+        ("a/2026-02-02.json", at(1), document(20)), ("a/2026-02-09.json", at(2), document(19)), ("b/2026-02-09.json", at(3), document(19)),
+        ("a/2026-02-09.json", at(4), document(18)), ("a/2026-02-09.json", at(5), document(19)), ("a/2026-02-02.json", at(6), '{"success": true, "quotes": {}}'),
+        ("a/2026-02-02.json", at(7), document(20)), ("a/2026-02-02.json", at(7), document(20)),
+    ]
+    raw = spark.createDataFrame(rows, "filename string, last_modified timestamp_ntz, data string")
+    got = models.weekly_report_history(rates.rate_versions(raw, "usdmxn")).orderBy("valid_from").collect()
+    assert [(r.valid_from, r.valid_to, r.prev_last_val, r.curr_last_val) for r in got] == [
+        (at(2), at(4), 20, 19), (at(4), at(5), 20, 18), (at(5), at(6), 20, 19), (at(7), None, 20, 19),
+    ]
+
+
+def test_correlations_of_gaps_and_steady_rates(spark):
+    # a and b change alike, c never changes, d lacks the day before each of its dates.
+    rows = [(i, _day(7, i), p, r) for i in range(1, 5) for p, r in (("a", 2.0**i + i), ("b", 3 * (2.0**i + i)), ("c", 5.0), ("d", float(i))) if p != "d" or i % 2]
+    got = rates.currency_correlations(spark.createDataFrame(rows * 2, "id long, date_val date, pair string, rate double"), ["a", "b", "c", "d"])
+    found = {(r.pair_a, r.pair_b): (r.days, r.correlation and round(r.correlation, 9)) for r in got.collect()}
+    assert found == {("a", "b"): (3, 1.0), ("a", "c"): (3, None), ("b", "c"): (3, None), ("a", "d"): (0, None), ("b", "d"): (0, None), ("c", "d"): (0, None)}
