@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timezone
 
+from pyspark.sql.streaming.query import StreamingQuery
 
 from fxloom.operators import models, rates, raw
 from fxloom.plans import history
@@ -239,3 +240,21 @@ def test_upsert_days_replaces_only_days_with_newer_documents(spark):
     )
     got = {str(r.date_val): (r.id, r.usdmxn, r.usdeur) for r in upsert_days(rates_df, long_new).collect()}
     assert got == {"2026-01-01": (1, 11.0, None), "2026-01-02": (2, 20.0, 1.0), "2026-01-03": (20260103, 30.0, None)}
+
+
+def test_a_stream_looks_up_and_archives_many_files(spark, tmp_path, monkeypatch):
+    root, sink, checkpoint, archive = (str(tmp_path / n) for n in ("landing", "docs", "cp", "archive"))
+    folder, runs = tmp_path / "landing" / "usd-history", []
+    folder.mkdir(parents=True)
+    for n in range(300):
+        (folder / f"{n}.json").write_text("{}")
+    (folder / "a b%20.json").write_text("{}")
+    (folder / "empty.json").write_text("")
+    wait = StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda query: (runs.append(query.runId), wait(query)))
+    assert ingest_documents(spark, root, sink, checkpoint, archive).count() == 301
+    assert not list(folder.glob("*.json"))
+    assert len(list((tmp_path / "archive" / "usd-history").glob("*.json"))) == 302
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(runs[0])) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 300  # not a task for each file
