@@ -86,6 +86,28 @@ def test_changed_weeks_refresh_over_any_split_equals_a_full_build(spark, seed):
     assert full.select(cols).exceptAll(stored.select(cols)).count() == 0
 
 
+@pytest.mark.parametrize("refresh", [incremental.refresh_changed_rows_only])
+def test_many_runs_at_once_equal_one_run_after_the_other(spark, refresh):
+    rows = _random_history(4)
+    # Whole weeks are missing, so that the mark stays behind at times, and some rows have no update time.
+    rows = [r for r in rows if r[1].isocalendar().week % 5]
+    if refresh is incremental.refresh_changed_weeks:
+        rows += [(None, date(2025, 1, 14), 20.5, None), (None, date(2025, 3, 4), 21.5, None)]
+    series = spark.createDataFrame(rows, SERIES)
+    runs = [datetime(2024, 12, 5) + timedelta(days=n) for n in (0, 9, 16, 30, 31, 55, 90, 160)]
+
+    def seen(run):
+        return series.where(f"updated_at is null or updated_at < timestamp_ntz'{run}'")
+
+    first = models.weekly_comparison(seen(runs[0]), runs[0], keys=(), on_zero="null")
+    first = stored = spark.createDataFrame(first.collect(), first.schema)
+    for run in runs[1:]:
+        stored = refresh(seen(run), stored, run, keys=(), on_zero="null")
+        stored = spark.createDataFrame(stored.collect(), stored.schema)
+    at_once = refresh(series, first, runs[1:], keys=(), on_zero="null")
+    assert sorted(at_once.collect(), key=str) == sorted(stored.collect(), key=str) != []
+
+
 def test_marks_are_per_pair_and_default_for_missing_pairs(spark):
     stored = spark.createDataFrame(
         [("usdaaa", datetime(2025, 1, 5)), ("usdaaa", datetime(2025, 2, 5)), ("usdbbb", datetime(2025, 1, 9))],
