@@ -86,7 +86,7 @@ def test_changed_weeks_refresh_over_any_split_equals_a_full_build(spark, seed):
     assert full.select(cols).exceptAll(stored.select(cols)).count() == 0
 
 
-@pytest.mark.parametrize("refresh", [incremental.refresh_changed_rows_only])
+@pytest.mark.parametrize("refresh", [incremental.refresh_changed_rows_only, incremental.refresh_changed_weeks])
 def test_many_runs_at_once_equal_one_run_after_the_other(spark, refresh):
     rows = _random_history(4)
     # Whole weeks are missing, so that the mark stays behind at times, and some rows have no update time.
