@@ -179,6 +179,22 @@ def test_rate_batches_replace_ignore_and_add_days(spark, tmp_path):
     assert merge(1, ("q/2026-01-01.json", datetime(2027, 1, 1), _doc(99.0))) == second  # the batch again after a restart
 
 
+def test_a_table_of_many_months_is_listed_in_few_tasks(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "state"))
+    # 150 months with made-up rates
+    docs = [(f"p/{2010 + n // 12}-{n % 12 + 1:02}-01.json", datetime(2026, 3, 1), _doc(float(n))) for n in range(150)]
+    merge_rates(store, spark.createDataFrame(docs, "filename string, last_modified timestamp_ntz, data string"), 0)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("list-months", "")
+    try:
+        table = store.read("rates")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("list-months") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 150
+    assert table.count() == 150
+
+
 def test_history_refresh_equals_a_full_build_and_reads_only_months_around_changes(spark, small_dir, tmp_path):
     store, run_ts = Store(spark, str(tmp_path / "state")), datetime(2027, 1, 2, 6)
     rates_df, raw_df = read_table(spark, small_dir, "fx_rates"), read_table(spark, small_dir, "fx_raw")
