@@ -92,7 +92,7 @@ def test_many_runs_at_once_equal_one_run_after_the_other(spark, refresh):
     # Whole weeks are missing, so that the mark stays behind at times, and some rows have no update time.
     rows = [r for r in rows if r[1].isocalendar().week % 5]
     if refresh is incremental.refresh_changed_weeks:
-        rows += [(None, date(2025, 1, 14), 20.5, None), (None, date(2025, 3, 4), 21.5, None)]
+        rows += [(None, date(2025, 1, 14), 20.5, None), (None, date(2025, 2, 13), 21.0, None), (None, date(2025, 3, 4), 21.5, None)]
     series = spark.createDataFrame(rows, SERIES)
     runs = [datetime(2024, 12, 5) + timedelta(days=n) for n in (0, 9, 16, 30, 31, 55, 90, 160)]
 
