@@ -11,7 +11,7 @@ from fxloom.plans.raw_documents import load_raw_once, purge_loads, take_over_raw
 from fxloom.sources.files import UNREADABLE_SCHEMA, archive_ingested, scan_json_files, unreadable_files
 from fxloom.sources.store import Store
 from fxloom.sources.tables import read_table
-from fxloom.streaming.ingest import ingest_documents, merge_rates
+from fxloom.streaming.ingest import ingest_documents, merge_rates, merge_weeks
 
 GOOD = '{"success": true, "quotes": {"USDMXN": 18.5, "USDEUR": "0.9"}}'
 
@@ -195,6 +195,48 @@ def test_a_table_of_many_months_is_listed_in_few_tasks(spark, tmp_path):
     assert table.count() == 150
 
 
+def test_a_load_reports_unreadable_files_in_one_piece(spark, tmp_path):
+    root, store = str(tmp_path / "landing"), Store(spark, str(tmp_path / "state"))
+    for n in range(200):  # every fifth document is broken on purpose
+        _put(root, f"usd-history/{n}.json", _doc(1.0) if n % 5 else "{", datetime(2026, 3, 1))
+    assert load_raw_once(store, scan_json_files(spark, root), unreadable_files(spark, root)).count() == 160
+    assert store.read("unreadable").count() == 40
+    assert len(store.read("unreadable").inputFiles()) == 1
+
+
+def test_a_verdict_parses_each_document_twice_at_most(spark, capsys):
+    raw_df = spark.createDataFrame([("p/1.json", "{}")], "filename string, data string")
+    raw.purge_verdicts(raw_df).explain()
+    assert 1 <= capsys.readouterr().out.count("parseJson(") <= 2
+
+
+def test_weekly_batches_equal_a_full_build_and_store_only_changed_months(spark, tmp_path):
+    store, run_ts = Store(spark, str(tmp_path / "state")), datetime(2026, 5, 1)
+    schema, seen = "filename string, last_modified timestamp_ntz, data string", []
+
+    def merge(batch_id, *docs):
+        seen.extend(docs)
+        merge_weeks(store, spark.createDataFrame(list(docs), schema), batch_id, "usdmxn", run_ts)
+        return sorted(map(tuple, store.read("weekly").drop("year").collect()), key=str)
+
+    def full():
+        series = rates.raw_to_long(spark.createDataFrame(seen, schema)).selectExpr("cast(null as bigint) as id", "date_val", "rate", "updated_at")
+        return sorted(map(tuple, models.weekly_comparison(series, run_ts, keys=(), on_zero="error").collect()), key=str)
+
+    def doc(day, modified, rate):
+        return (f"p/{day}.json", datetime(2026, 3, modified), _doc(rate))
+
+    days = ["2025-12-24", "2025-12-30", "2026-01-02", "2026-01-07", "2026-01-30", "2026-02-03", "2026-02-11"]
+    assert merge(0, *[doc(day, 2, 10.0 + n) for n, day in enumerate(days)]) == full() != []
+    files = set(store.read("documents").inputFiles()) | set(store.read("series").inputFiles())
+    changed = merge(1, doc("2026-01-01", 3, 30.0), doc("2026-01-02", 3, 31.0), doc("2026-01-07", 1, 99.0), doc("2026-01-14", 3, 32.0))
+    assert changed == full()
+    now = set(store.read("documents").inputFiles()) | set(store.read("series").inputFiles())
+    assert {f.split("month=")[1][:7] for f in now - files} == {"2026-01"}
+    merge_weeks(store, spark.createDataFrame([doc("2026-01-14", 9, 99.0)], schema), 1, "usdmxn", run_ts)  # the batch number again
+    assert sorted(map(tuple, store.read("weekly").drop("year").collect()), key=str) == changed
+
+
 def test_history_refresh_equals_a_full_build_and_reads_only_months_around_changes(spark, small_dir, tmp_path):
     store, run_ts = Store(spark, str(tmp_path / "state")), datetime(2027, 1, 2, 6)
     rates_df, raw_df = read_table(spark, small_dir, "fx_rates"), read_table(spark, small_dir, "fx_raw")
