@@ -14,6 +14,7 @@ from fxloom.llm.decontamination import benchmark_copies, without_benchmark
 from fxloom.llm.fm_index import repeated_starts
 from fxloom.llm.near_dedup import near_duplicates
 from fxloom.llm.quality import fit, scored
+from fxloom.llm.storage import stored, without_rows
 from fxloom.llm.substring_dedup import repeated_passages, without_repeats
 
 SCHEMA = "doc_id long, text string, class string, row string, source string, lang string, n_chars long"
@@ -94,6 +95,23 @@ def test_one_row_of_each_group_stays_with_its_whole_text(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(9, a), (None, b), (3, c + " end"), (4, d), (8, None), (8, "")], key=str)
 
 
+@pytest.fixture
+def never_broadcast(spark):
+    """As if every joined table were large."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_dropping_rows_leaves_the_others_where_they_are(spark, never_broadcast):
+    rows = stored(spark.range(0, 1000, 1, 5).withColumn("row", F.monotonically_increasing_id()), "test-rows")
+    left = without_rows(rows, rows.where("id % 7 = 0 or id between 300 and 500").select("row"), "row")
+    assert sorted(r.id for r in left.collect()) == [i for i in range(1000) if i % 7 and not 300 <= i <= 500]
+    assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_index_marks_exactly_the_repeated_windows():
     rng = np.random.default_rng(3)
     text = np.concatenate([rng.integers(1, 4, 400), [0]])
