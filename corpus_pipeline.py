@@ -14,7 +14,7 @@ from fxloom.llm.decontamination import without_benchmark
 from fxloom.llm.jobs import judged_documents
 from fxloom.llm.near_dedup import near_duplicates
 from fxloom.llm.packing import pack, word_vocabulary
-from fxloom.llm.storage import stored
+from fxloom.llm.storage import stored, without_rows
 from fxloom.llm.substring_dedup import without_repeats
 
 
@@ -37,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     replaced = stored(chosen.where("__row != component_id"), "corpus-replaced")
     copies = groups.where("__row != component_id").select("__row").join(replaced.select("__row"), "__row", "left_anti")
     copies = copies.unionByName(replaced.select(F.col("component_id").alias("__row")))
-    return rows.join(copies, "__row", "left_anti").select(docs.columns)
+    return without_rows(rows, copies, "__row").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

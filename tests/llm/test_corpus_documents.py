@@ -112,6 +112,13 @@ def test_dropping_rows_leaves_the_others_where_they_are(spark, never_broadcast):
     assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
 
 
+def test_copies_are_dropped_without_moving_texts(spark, never_broadcast):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id long, text string")
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_index_marks_exactly_the_repeated_windows():
     rng = np.random.default_rng(3)
     text = np.concatenate([rng.integers(1, 4, 400), [0]])
