@@ -17,6 +17,7 @@ from fxloom.operators.raw import new_files
 from fxloom.operators.rates import document_date, document_dates
 from fxloom.plans.extraction import FetchStep
 from fxloom.plans.history import fetched_files
+from fxloom.plans.scheduled import take_over_ledger
 from fxloom.schemas import FLAGSHIP_PROCESS
 from fxloom.sources.store import Store, Write, month_of, names
 
@@ -40,8 +41,7 @@ def recover_lost_dates(store: Store, ledger: DataFrame, fetch: FetchStep, run_ts
     rows of dates that failed again are set to 'Failed', so that extraction can ask for them. ``ledger`` is used only if the store
     has none yet. Landed files have to be loaded before. A second call finds nothing lost.
     """
-    if store.read("ledger", []) is None:
-        store.write({"ledger": Write(ledger.withColumn("month", month_of("extract_date")), "month")})
+    take_over_ledger(store, ledger)
     rejected = store.read("rejected")
     named = store.read("raw").select("filename")
     store.write({"lost": Write(lost_dates(store.read("ledger"), store.read("raw"), named if rejected is None else named.union(rejected.select("filename"))))})
